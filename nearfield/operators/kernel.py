@@ -43,19 +43,32 @@ def unit_vectors(lat: np.ndarray, lng: np.ndarray) -> np.ndarray:
 
 
 def pack_sites(table: pa.Table) -> dict:
-    """Site vectors and attributes in the form the kernel broadcasts."""
+    """Site vectors and attributes in the form the kernel broadcasts.
+
+    When the table has ``valid_from`` and ``valid_to`` (microseconds since
+    the epoch, null meaning unbounded) each row is a site version, used only
+    by pings whose time falls in ``[valid_from, valid_to)``.
+    """
     lat = table.column("site_lat").to_numpy()
     lng = table.column("site_lng").to_numpy()
     struct = pa.StructArray.from_arrays(
         [table.column(n).combine_chunks().cast(SITE_STRUCT.field(n).type) for n in SITE_STRUCT.names],
         fields=list(SITE_STRUCT),
     )
-    return {"xyz": unit_vectors(lat, lng), "struct": struct}
+    packed = {"xyz": unit_vectors(lat, lng), "struct": struct}
+    if "valid_from" in table.column_names:
+        lo = table.column("valid_from").combine_chunks().cast(pa.int64())
+        hi = table.column("valid_to").combine_chunks().cast(pa.int64())
+        packed["from"] = np.asarray(lo.fill_null(np.iinfo(np.int64).min))
+        packed["to"] = np.asarray(hi.fill_null(np.iinfo(np.int64).max))
+    return packed
 
 
-def candidate_lists(lat: np.ndarray, lng: np.ndarray, sites: dict) -> pa.ListArray:
+def candidate_lists(lat: np.ndarray, lng: np.ndarray, sites: dict,
+                    ts: np.ndarray | None = None) -> pa.ListArray:
     """For each ping, the sites whose dot product is within the slack of the
-    best; an empty list when there are no sites."""
+    best; an empty list when there are no sites.  With site versions,
+    ``ts`` (microseconds) selects the versions valid at each ping."""
     n = len(lat)
     xyz = sites["xyz"]
     s = len(xyz)
@@ -68,8 +81,11 @@ def candidate_lists(lat: np.ndarray, lng: np.ndarray, sites: dict) -> pa.ListArr
     picks = []
     for start in range(0, n, step):
         dots = pv[start:start + step] @ xyz.T
+        if "from" in sites:
+            t = ts[start:start + step, None]
+            dots[(t < sites["from"]) | (t >= sites["to"])] = -np.inf
         best = dots.max(axis=1, keepdims=True)
-        mask = dots >= best - DOT_SLACK
+        mask = (dots >= best - DOT_SLACK) & np.isfinite(dots)
         counts[start:start + step] = mask.sum(axis=1)
         picks.append(np.nonzero(mask)[1])
     idx = np.concatenate(picks)
@@ -90,7 +106,11 @@ def make_kernel(broadcast_sites, out_schema):
         for rb in batches:
             lat = rb.column(rb.schema.get_field_index("lat")).to_numpy(zero_copy_only=False)
             lng = rb.column(rb.schema.get_field_index("lng")).to_numpy(zero_copy_only=False)
-            cands = candidate_lists(lat.astype(np.float64), lng.astype(np.float64), sites)
+            ts = None
+            if "from" in sites:
+                col = rb.column(rb.schema.get_field_index("ts"))
+                ts = np.asarray(col.cast(pa.timestamp("us", tz=col.type.tz)).cast(pa.int64()))
+            cands = candidate_lists(lat.astype(np.float64), lng.astype(np.float64), sites, ts)
             yield pa.RecordBatch.from_arrays(list(rb.columns) + [cands], schema=out_schema(rb.schema))
 
     return run

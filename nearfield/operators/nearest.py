@@ -53,7 +53,8 @@ def choose_strategy(sites: DataFrame, strategy: str = "auto",
 
 def _with_candidates(pings: DataFrame, sites: DataFrame, broadcast_limit: int) -> DataFrame:
     spark = pings.sparkSession
-    table = sites.select(*SITE_COLUMNS).limit(broadcast_limit + 1).toArrow()
+    cols = SITE_COLUMNS + [c for c in ("valid_from", "valid_to") if c in sites.columns]
+    table = sites.select(*cols).limit(broadcast_limit + 1).toArrow()
     if table.num_rows > broadcast_limit:
         raise ValueError(f"site table exceeds the broadcast limit of {broadcast_limit} rows")
     packed = spark.sparkContext.broadcast(pack_sites(table))
