@@ -65,6 +65,8 @@ def spread(df, spark: SparkSession | None = None):
     cluster has cores (for example one large Parquet row group), so the
     CPU-heavy steps after it run in parallel.  Inputs that are already
     split are returned unchanged, so at scale this adds no shuffle."""
+    if df.isStreaming:
+        return df
     spark = spark or df.sparkSession
     want = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:

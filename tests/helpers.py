@@ -19,8 +19,10 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
@@ -37,8 +39,7 @@ def _norm(v):
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else None
-                         for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 
