@@ -1,14 +1,19 @@
-"""Vectorised candidate selection for the broadcast strategy.
+"""Vectorised nearest-site selection for the broadcast strategy.
 
 On the unit sphere the nearest site to a ping is the one with the largest
 dot product between their unit vectors.  For each Arrow batch of pings the
 kernel multiplies the pings' vectors with every site vector (in chunks that
-bound memory), keeps every site whose dot product lies within ``DOT_SLACK``
-of the best one, and returns those sites as a list column.  The final
-choice, with exact ties, is made in Spark with the haversine expression, so
-the kernel only has to guarantee that the true nearest sites are among the
-candidates: the slack is many orders of magnitude above rounding error and
-admits only sites a few metres from the best.
+bound memory) and keeps every site whose dot product lies within
+``DOT_SLACK`` of the best one.  The slack is many orders of magnitude above
+rounding error, so the true nearest sites are always among these candidates,
+and it admits only sites a few metres from the best.  The haversine distance
+of each candidate then decides: every candidate at the minimum distance is a
+tie.  Sites are held sorted by ``(site_id, ident)`` in UTF-8 byte order, so
+each ping's ties come out in that order and the first is the smallest id.
+
+The distance is the formula of :func:`nearfield.functions.haversine_km`,
+evaluated with NumPy; equal inputs give equal doubles, so exact ties (such
+as sites at identical coordinates) are always detected.
 """
 
 from __future__ import annotations
@@ -23,17 +28,20 @@ from pyspark import cloudpickle
 # workers need numpy and pyarrow only, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Mean Earth radius in km (the same as nearfield.functions.geo).
+EARTH_RADIUS_KM = 6371.0
 # Dot-product tolerance for candidates (rounding error is below 1e-15).
 DOT_SLACK = 1e-10
 # Upper bound on pings x sites products held in memory at once.
 CHUNK_CELLS = 1 << 22
 
-SITE_STRUCT = pa.struct([
+SITE_FIELDS = [
     ("ident", pa.string()),
     ("site_id", pa.string()),
     ("site_lat", pa.float64()),
     ("site_lng", pa.float64()),
-])
+]
+TIE_STRUCT = pa.struct(SITE_FIELDS + [("distance_km", pa.float64())])
 
 
 def unit_vectors(lat: np.ndarray, lng: np.ndarray) -> np.ndarray:
@@ -42,6 +50,15 @@ def unit_vectors(lat: np.ndarray, lng: np.ndarray) -> np.ndarray:
     return np.stack([cphi * np.cos(lam), cphi * np.sin(lam), np.sin(phi)], axis=1)
 
 
+def haversine(lat1, lng1, lat2, lng2):
+    """Haversine km, differences in degrees converted to radians, with the
+    ``1 - h`` clamp for antipodal pairs."""
+    h = np.sin(np.radians(lat2 - lat1) / 2) ** 2 + (
+        np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * np.sin(np.radians(lng2 - lng1) / 2) ** 2
+    )
+    return np.arctan2(np.sqrt(h), np.sqrt(np.maximum(1 - h, 0.0))) * (2 * EARTH_RADIUS_KM)
+
+
 def pack_sites(table: pa.Table) -> dict:
     """Site vectors and attributes in the form the kernel broadcasts.
 
@@ -49,13 +66,15 @@ def pack_sites(table: pa.Table) -> dict:
     the epoch, null meaning unbounded) each row is a site version, used only
     by pings whose time falls in ``[valid_from, valid_to)``.
     """
-    lat = table.column("site_lat").to_numpy()
-    lng = table.column("site_lng").to_numpy()
-    struct = pa.StructArray.from_arrays(
-        [table.column(n).combine_chunks().cast(SITE_STRUCT.field(n).type) for n in SITE_STRUCT.names],
-        fields=list(SITE_STRUCT),
-    )
-    packed = {"xyz": unit_vectors(lat, lng), "struct": struct}
+    table = table.sort_by([("site_id", "ascending"), ("ident", "ascending")])
+    cols = {n: table.column(n).combine_chunks().cast(t) for n, t in SITE_FIELDS}
+    packed = {
+        "xyz": unit_vectors(cols["site_lat"].to_numpy(), cols["site_lng"].to_numpy()),
+        "lat": cols["site_lat"].to_numpy(),
+        "lng": cols["site_lng"].to_numpy(),
+        "ident": cols["ident"],
+        "site_id": cols["site_id"],
+    }
     if "valid_from" in table.column_names:
         lo = table.column("valid_from").combine_chunks().cast(pa.int64())
         hi = table.column("valid_to").combine_chunks().cast(pa.int64())
@@ -64,39 +83,57 @@ def pack_sites(table: pa.Table) -> dict:
     return packed
 
 
-def candidate_lists(lat: np.ndarray, lng: np.ndarray, sites: dict,
-                    ts: np.ndarray | None = None) -> pa.ListArray:
-    """For each ping, the sites whose dot product is within the slack of the
-    best; an empty list when there are no sites.  With site versions,
-    ``ts`` (microseconds) selects the versions valid at each ping."""
-    n = len(lat)
+def _candidates(pv: np.ndarray, sites: dict, ts: np.ndarray | None):
+    """(ping index, site index) of every candidate, grouped by ping and in
+    site order within a ping."""
     xyz = sites["xyz"]
-    s = len(xyz)
-    if s == 0 or n == 0:
-        offsets = np.zeros(n + 1, dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), sites["struct"].slice(0, 0))
-    pv = unit_vectors(lat, lng)
-    step = max(1, CHUNK_CELLS // s)
-    counts = np.empty(n, dtype=np.int64)
-    picks = []
-    for start in range(0, n, step):
+    step = max(1, CHUNK_CELLS // len(xyz))
+    rows, cols = [], []
+    for start in range(0, len(pv), step):
         dots = pv[start:start + step] @ xyz.T
         if "from" in sites:
             t = ts[start:start + step, None]
             dots[(t < sites["from"]) | (t >= sites["to"])] = -np.inf
         best = dots.max(axis=1, keepdims=True)
-        mask = (dots >= best - DOT_SLACK) & np.isfinite(dots)
-        counts[start:start + step] = mask.sum(axis=1)
-        picks.append(np.nonzero(mask)[1])
-    idx = np.concatenate(picks)
+        r, c = np.nonzero((dots >= best - DOT_SLACK) & np.isfinite(dots))
+        rows.append(r + start)
+        cols.append(c)
+    return np.concatenate(rows), np.concatenate(cols)
+
+
+def tie_lists(lat: np.ndarray, lng: np.ndarray, sites: dict, ties: str = "all",
+              ts: np.ndarray | None = None) -> pa.ListArray:
+    """For each ping, its nearest sites with their distance: all of them
+    (``ties="all"``) or only the first in site order (``ties="first"``);
+    an empty list when no site is available."""
+    n = len(lat)
+    if n == 0 or len(sites["xyz"]) == 0:
+        empty = pa.StructArray.from_arrays([pa.array([], f.type) for f in TIE_STRUCT],
+                                           fields=list(TIE_STRUCT))
+        return pa.ListArray.from_arrays(pa.array(np.zeros(n + 1, dtype=np.int32)), empty)
+    r, c = _candidates(unit_vectors(lat, lng), sites, ts)
+    d = haversine(lat[r], lng[r], sites["lat"][c], sites["lng"][c])
+    best = np.full(n, np.inf)
+    np.minimum.at(best, r, d)
+    keep = d == best[r]
+    r, c, d = r[keep], c[keep], d[keep]
+    if ties == "first":
+        _, first = np.unique(r, return_index=True)
+        r, c, d = r[first], c[first], d[first]
+    counts = np.bincount(r, minlength=n)
     offsets = np.zeros(n + 1, dtype=np.int32)
     np.cumsum(counts, out=offsets[1:])
-    values = sites["struct"].take(pa.array(idx, type=pa.int64()))
+    take = pa.array(c, type=pa.int64())
+    values = pa.StructArray.from_arrays(
+        [sites["ident"].take(take), sites["site_id"].take(take),
+         pa.array(sites["lat"][c]), pa.array(sites["lng"][c]), pa.array(d)],
+        fields=list(TIE_STRUCT),
+    )
     return pa.ListArray.from_arrays(pa.array(offsets), values)
 
 
-def make_kernel(broadcast_sites, out_schema):
-    """The function given to ``mapInArrow``: appends ``candidates``.
+def make_kernel(broadcast_sites, out_schema, ties: str = "all"):
+    """The function given to ``mapInArrow``: appends the ``ties`` list.
 
     ``out_schema`` maps an input batch schema to the output batch schema.
     """
@@ -110,7 +147,7 @@ def make_kernel(broadcast_sites, out_schema):
             if "from" in sites:
                 col = rb.column(rb.schema.get_field_index("ts"))
                 ts = np.asarray(col.cast(pa.timestamp("us", tz=col.type.tz)).cast(pa.int64()))
-            cands = candidate_lists(lat.astype(np.float64), lng.astype(np.float64), sites, ts)
-            yield pa.RecordBatch.from_arrays(list(rb.columns) + [cands], schema=out_schema(rb.schema))
+            found = tie_lists(lat.astype(np.float64), lng.astype(np.float64), sites, ties, ts)
+            yield pa.RecordBatch.from_arrays(list(rb.columns) + [found], schema=out_schema(rb.schema))
 
     return run

@@ -12,9 +12,9 @@ exact strategies produce them:
   equi-join on unit-vector cubes in rounds of growing radius
   (:mod:`nearfield.operators.grid`).
 
-Distances always come from the single Spark expression
-:func:`nearfield.functions.haversine_km`, so equal positions give equal
-doubles whatever the strategy, and ties are exact.
+Both evaluate the same haversine formula (the kernel with NumPy, the grid
+with the Spark expression :func:`nearfield.functions.haversine_km`), and
+within a strategy equal positions give equal doubles, so ties are exact.
 """
 
 from __future__ import annotations
@@ -26,18 +26,18 @@ from pyspark.sql import types as T
 
 from nearfield.functions import haversine_km
 from nearfield.operators import grid
-from nearfield.operators.kernel import SITE_STRUCT, make_kernel, pack_sites
-from nearfield.session import spread
+from nearfield.operators.kernel import TIE_STRUCT, make_kernel, pack_sites
 
 # Largest site table the broadcast strategy copies to every task
 # (about 64 bytes per site: three doubles plus ids).
 BROADCAST_SITE_LIMIT = 1_000_000
 SITE_COLUMNS = ["ident", "site_id", "site_lat", "site_lng"]
-_SITE_TYPE = T.StructType([
+_TIE_TYPE = T.StructType([
     T.StructField("ident", T.StringType()),
     T.StructField("site_id", T.StringType()),
     T.StructField("site_lat", T.DoubleType()),
     T.StructField("site_lng", T.DoubleType()),
+    T.StructField("distance_km", T.DoubleType()),
 ])
 
 
@@ -51,43 +51,21 @@ def choose_strategy(sites: DataFrame, strategy: str = "auto",
     return "broadcast" if sites.limit(broadcast_limit + 1).count() <= broadcast_limit else "grid"
 
 
-def _with_candidates(pings: DataFrame, sites: DataFrame, broadcast_limit: int) -> DataFrame:
+def _with_ties(pings: DataFrame, sites: DataFrame, broadcast_limit: int, ties: str) -> DataFrame:
+    """Append the ``_ties`` list (nearest sites with distances) to every ping
+    by the broadcast kernel."""
     spark = pings.sparkSession
     cols = SITE_COLUMNS + [c for c in ("valid_from", "valid_to") if c in sites.columns]
     table = sites.select(*cols).limit(broadcast_limit + 1).toArrow()
     if table.num_rows > broadcast_limit:
         raise ValueError(f"site table exceeds the broadcast limit of {broadcast_limit} rows")
     packed = spark.sparkContext.broadcast(pack_sites(table))
-    out_type = T.StructType(
-        pings.schema.fields + [T.StructField("candidates", T.ArrayType(_SITE_TYPE))]
-    )
+    out_type = T.StructType(pings.schema.fields + [T.StructField("_ties", T.ArrayType(_TIE_TYPE))])
 
     def arrow_schema(rb_schema: pa.Schema) -> pa.Schema:
-        return rb_schema.append(pa.field("candidates", pa.list_(SITE_STRUCT)))
-
-    kernel = make_kernel(packed, arrow_schema)
-    return spread(pings).mapInArrow(kernel, out_type)
-
-
-def _tie_arrays(df: DataFrame) -> DataFrame:
-    """Distances for the candidates (in Spark), then the sorted tied sites."""
-    scored = df.withColumn(
-        "_scored",
-        F.transform(
-            "candidates",
-            lambda s: F.struct(
-                haversine_km(F.col("lat"), F.col("lng"), s["site_lat"], s["site_lng"]).alias("distance_km"),
-                s["site_id"].alias("site_id"),
-                s["ident"].alias("ident"),
-                s["site_lat"].alias("site_lat"),
-                s["site_lng"].alias("site_lng"),
-            ),
-        ),
-    ).drop("candidates")
-    scored = scored.withColumn("_best", F.array_min(F.transform("_scored", lambda s: s["distance_km"])))
-    return scored.withColumn(
-        "_ties", F.array_sort(F.filter("_scored", lambda s: s["distance_km"] == F.col("_best")))
-    ).drop("_scored", "_best")
+        return rb_schema.append(pa.field("_ties", pa.list_(TIE_STRUCT)))
+
+    return pings.mapInArrow(make_kernel(packed, arrow_schema, ties), out_type)
 
 
 def nearest_sites(pings: DataFrame, sites: DataFrame, keys: list[str] | None = None,
@@ -115,7 +93,7 @@ def nearest_sites(pings: DataFrame, sites: DataFrame, keys: list[str] | None = N
             out = out.where(F.col("tie_rank") == 1)
         return out.select(*ping_cols, *SITE_COLUMNS, "distance_km", "tie_rank")
 
-    tied = _tie_arrays(_with_candidates(pings, sites, broadcast_limit))
+    tied = _with_ties(pings, sites, broadcast_limit, ties)
     if ties == "first":
         best = F.get(F.col("_ties"), 0)
         return tied.where(F.size("_ties") > 0).select(

@@ -13,6 +13,7 @@ from nearfield.plans.tables import (
     degrees_sql,
     number_sql,
     pings,
+    records,
     table,
 )
 from nearfield.session import work_path
@@ -26,23 +27,23 @@ def decode_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable record with its coordinate text and parsed values."""
-    return messages.coerce_coordinates(table(spark, tables_dir, "ping_records"))
+    return messages.coerce_coordinates(records(spark, tables_dir))
 
 
 def ping_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records counted by their first problem."""
-    return messages.ping_validation_report(table(spark, tables_dir, "ping_records"))
+    return messages.ping_validation_report(records(spark, tables_dir))
 
 
 def ping_key_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept records whose producer key differs from the payload's user id."""
-    return messages.ping_key_mismatch(table(spark, tables_dir, "ping_records"))
+    return messages.ping_key_mismatch(records(spark, tables_dir))
 
 
 def late_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records more than 10 s behind the latest earlier event time of their
     bus partition."""
-    return history.late_records(table(spark, tables_dir, "ping_records"), delay_seconds=10.0)
+    return history.late_records(records(spark, tables_dir), delay_seconds=10.0)
 
 
 def pings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,9 +73,9 @@ def ping_message_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     written ping table.
     """
     out_dir = out_dir or work_path(spark, "ping_message_load")
-    records = table(spark, tables_dir, "ping_records")
-    messages.decode_pings(records).write.mode("overwrite").parquet(f"{out_dir}/pings")
-    messages.quarantined_records(records).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    raw = records(spark, tables_dir)
+    messages.decode_pings(raw).write.mode("overwrite").parquet(f"{out_dir}/pings")
+    messages.quarantined_records(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/pings")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearfield.sources.airports import site_snapshot
+from nearfield.session import spread
 from nearfield.sources.messages import decode_pings
 
 
@@ -13,9 +14,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ping_records``, spread over the cluster's cores when the files give
+    fewer input splits than cores (a no-op for large inputs)."""
+    return spread(table(spark, tables_dir, "ping_records"))
+
+
 def pings(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
     """Valid pings decoded from ``ping_records``."""
-    return decode_pings(table(spark, tables_dir, "ping_records"), distinct=distinct)
+    return decode_pings(records(spark, tables_dir), distinct=distinct)
 
 
 def sites(spark: SparkSession, tables_dir: str) -> DataFrame:
