@@ -28,9 +28,10 @@ from nearfield.functions import haversine_km
 from nearfield.operators import grid
 from nearfield.operators.kernel import TIE_STRUCT, make_kernel, pack_sites
 
-# Largest site table the broadcast strategy copies to every task
-# (about 64 bytes per site: three doubles plus ids).
-BROADCAST_SITE_LIMIT = 1_000_000
+# Largest site table the broadcast strategy copies to every task.  Memory is
+# small (about 64 bytes per site), but each ping costs one dot product per
+# site, so beyond this size the cube join of the grid strategy does less work.
+BROADCAST_SITE_LIMIT = 100_000
 SITE_COLUMNS = ["ident", "site_id", "site_lat", "site_lng"]
 _TIE_TYPE = T.StructType([
     T.StructField("ident", T.StringType()),
