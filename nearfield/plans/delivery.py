@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearfield.operators import reports
 from nearfield.plans.matching import nearest_site
+from nearfield.plans.reports import ENCODE_MATCHES_SQL
 from nearfield.session import work_path
 from nearfield.streaming.sinks import MessageSink, read_published
 
@@ -20,3 +21,7 @@ def message_sink(spark: SparkSession, tables_dir: str, folder: str | None = None
     for _ in range(2):
         sink.publish(messages, 0)
     return read_published(spark, folder)
+
+
+# Reference SQL (DuckDB): the messages of batch 0.
+MESSAGE_SINK_SQL = f"SELECT CAST(0 AS BIGINT) AS batch_id, value FROM ({ENCODE_MATCHES_SQL})"

@@ -206,6 +206,11 @@ SELECT ev.user_id, expected_text, expected_km, actual_km, actual_km - expected_k
 FROM ev LEFT JOIN act USING (user_id)
 """
 
+NEAREST_AUDIT_SQL = f"""
+SELECT user_id, site_id AS claimed_site_id, site_id AS expected_site_id, true AS ok
+FROM ({_PER_USER_SQL}) WHERE user_id IN (SELECT user_id FROM expectations)
+"""
+
 WINDOWED_NEAREST_SQL = f"""
 WITH w AS (SELECT *, make_timestamp(CAST(floor(epoch_us(ts) / 10000000) * 10000000 AS BIGINT))
                      AS window_start
