@@ -56,7 +56,9 @@ class ServiceSettings:
     ``progress`` is where batch counts and offsets are logged (by default
     next to the checkpoint).  ``trigger`` is passed to ``DataStreamWriter.
     trigger`` (for example ``{"processingTime": "1 second"}`` or
-    ``{"availableNow": True}``).
+    ``{"availableNow": True}``).  With ``refresh_sites`` the site file is
+    checked before every micro-batch and re-read when it has changed, so a
+    site change shows in the next batch without a restart.
     """
 
     site_file: str
@@ -65,25 +67,47 @@ class ServiceSettings:
     checkpoint: str
     progress: str | None = None
     trigger: dict = field(default_factory=lambda: {"processingTime": "1 second"})
+    refresh_sites: bool = False
+
+
+class SiteTable:
+    """The cached site table of a running service, re-read on demand."""
+
+    def __init__(self, spark: SparkSession, site_file: str):
+        self.spark, self.site_file = spark, site_file
+        self.stamp = site_file_stamp(spark, site_file)
+        self.table = load_sites(spark, site_file)
+
+    def refresh(self) -> bool:
+        """Re-read the site file if it changed since it was read; True if so."""
+        stamp = site_file_stamp(self.spark, self.site_file)
+        if stamp == self.stamp:
+            return False
+        self.release()
+        self.stamp, self.table = stamp, load_sites(self.spark, self.site_file)
+        return True
+
+    def release(self) -> None:
+        self.table.unpersist()
 
 
 class Service:
     """A running service query that releases the site table when it stops."""
 
-    def __init__(self, query: StreamingQuery, sites: DataFrame):
+    def __init__(self, query: StreamingQuery, sites: SiteTable):
         self.query = query
         self._sites = sites
 
     def stop(self) -> None:
         self.query.stop()
-        self._sites.unpersist()
+        self._sites.release()
 
     def wait(self) -> None:
         """Block until the query ends (an ``availableNow`` run), then release."""
         try:
             self.query.awaitTermination()
         finally:
-            self._sites.unpersist()
+            self._sites.release()
 
 
 def load_sites(spark: SparkSession, site_file: str) -> DataFrame:
@@ -92,6 +116,14 @@ def load_sites(spark: SparkSession, site_file: str) -> DataFrame:
     return sites.persist()
 
 
+def site_file_stamp(spark: SparkSession, site_file: str) -> tuple:
+    """Number of files and latest modification time under the site path
+    (file contents are not read)."""
+    row = spark.read.format("binaryFile").load(site_file).agg(
+        F.count(F.lit(1)).alias("n"), F.max("modificationTime").alias("t")).first()
+    return (row["n"], row["t"])
+
+
 def match_batch(records: DataFrame, sites: DataFrame) -> DataFrame:
     """The per-batch rule: each user's nearest sites over the user's pings
     in this batch, all ties, as ``user_id, site_id, distance_km``."""
@@ -101,15 +133,17 @@ def match_batch(records: DataFrame, sites: DataFrame) -> DataFrame:
 
 def start_service(spark: SparkSession, settings: ServiceSettings) -> Service:
     """Start the service; returns a handle with ``stop`` and ``wait``."""
-    sites = load_sites(spark, settings.site_file)
+    sites = SiteTable(spark, settings.site_file)
     progress = settings.progress or settings.checkpoint.rstrip("/") + "-progress"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if settings.refresh_sites and sites.refresh():
+            log.info("batch_id=%s site table re-read", batch_id)
         batch = batch.persist()
         try:
             record_progress(batch, progress, batch_id)
             log.info("batch_id=%s logged", batch_id)
-            messages = reports.encode_matches(match_batch(batch, sites))
+            messages = reports.encode_matches(match_batch(batch, sites.table))
             settings.sink.publish(messages, batch_id)
         finally:
             batch.unpersist()
@@ -196,6 +230,38 @@ def running_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return changes.join(last, ["user_id", "batch_id"]).select("user_id", "site_id", "distance_km")
 
 
+def start_windowed_nearest(spark: SparkSession, source: TopicSettings, sites: DataFrame,
+                           out_dir: str, checkpoint: str, window: str = "10 seconds",
+                           delay: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Nearest sites per user and tumbling event-time window, with late pings
+    dropped: ``window_start, user_id, site_id, distance_km, pings``.
+
+    Pings are matched one by one (all ties), then aggregated per window and
+    user under a watermark of ``delay``; a window is appended once the
+    watermark passes its end, and pings older than the watermark are
+    dropped.  The state per window and user holds only the distinct nearest
+    sites seen, not the pings.
+    """
+    pings = decode_pings(message_stream(spark, source), distinct=False)
+    tied = nearest.nearest_sites(pings.select("ts", "user_id", "lat", "lng"), sites, ties="all",
+                                 strategy="broadcast")
+    per_window = (
+        tied.withWatermark("ts", delay)
+        .groupBy(F.window("ts", window).alias("w"), "user_id")
+        .agg(F.min("distance_km").alias("d"),
+             F.collect_set(F.struct("distance_km", "site_id")).alias("s"),
+             F.count(F.when(F.col("tie_rank") == 1, 1)).alias("pings"))
+    )
+    rows = per_window.select(
+        F.col("w.start").alias("window_start"), "user_id",
+        F.explode(F.filter("s", lambda x: x["distance_km"] == F.col("d"))).alias("t"), "pings",
+    ).select("window_start", "user_id", F.col("t.site_id").alias("site_id"),
+             F.col("t.distance_km").alias("distance_km"), "pings")
+    return (rows.writeStream.format("parquet").option("path", out_dir)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 DEDUP_OUT = "partition int, offset long, key binary, value binary, timestamp timestamp"
 DEDUP_STATE = "first_offset long"
 
