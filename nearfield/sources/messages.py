@@ -79,15 +79,16 @@ def decode_pings(records: DataFrame, distinct: bool = True) -> DataFrame:
     text = utf8_text("value")
     fields = split_fields(text)
     parsed = F.struct(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"),
         field(fields, 0).alias("user_id"),
         parse_lat(field(fields, 1)).alias("lat"),
         parse_lng(field(fields, 2)).alias("lng"),
     )
     # Parsed through a one-row generator: each payload is parsed once, where
     # the rows already are, instead of again inside a filter that the
-    # optimizer would push below projections and repartitions.
-    df = records.select(F.inline(F.array(parsed))).where(
+    # optimizer would push below projections and repartitions.  Columns that
+    # pass through stay outside the generator so unused ones are pruned.
+    df = records.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
+                        F.inline(F.array(parsed))).where(
         (F.col("user_id") != "") & F.col("lat").isNotNull() & F.col("lng").isNotNull()
     )
     if distinct:
