@@ -86,28 +86,44 @@ def nearest_in_rounds(pings: DataFrame, sites: DataFrame, keys: list[str],
     distance_km, tie_rank, round``; ``tie_rank`` 1 is the smallest site id
     among the sites at the ping's minimum distance.  ``keys`` must identify
     a ping (rows sharing a key are treated as one ping).
+
+    Each round is one left outer join of the unsettled pings to the site
+    copies, with the radius as part of the join condition, ranked per ping
+    and checkpointed once: settled pings keep their tie rows, and pings
+    without a site in range come out with nulls and form the next round.
     """
     checkpoint_root(pings.sparkSession)
     radii = radii or radius_schedule()
+    ping_cols = pings.columns
     sites = sites.select("ident", "site_id", "site_lat", "site_lng")
-    todo = pings.checkpoint(eager=True)
+    todo = pings
     found = []
     for k, radius in enumerate(radii):
-        pairs = pairs_within(todo, sites, radius)
+        side = chord_for_km(radius) * (1 + CELL_MARGIN)
+        p = _cells(todo, "lat", "lng", side).alias("p")
+        s = site_copies(sites, radius).alias("s")
+        distance = haversine_km("p.lat", "p.lng", "s.site_lat", "s.site_lng")
+        joined = p.join(
+            s,
+            (F.col("p._cx") == F.col("s._cx")) & (F.col("p._cy") == F.col("s._cy"))
+            & (F.col("p._cz") == F.col("s._cz")) & (distance <= radius),
+            "left",
+        ).select(*[F.col(f"p.{c}") for c in ping_cols],
+                 *[F.col(f"s.{c}") for c in ("ident", "site_id", "site_lat", "site_lng")])
+        joined = joined.withColumn(
+            "distance_km", haversine_km("lat", "lng", "site_lat", "site_lng"))
         order = Window.partitionBy(*keys).orderBy("distance_km", "site_id", "ident")
-        ties = (
-            pairs.withColumn("tie_rank", F.row_number().over(order))
+        result = (
+            joined.withColumn("tie_rank", F.row_number().over(order))
             .withColumn("_best", F.first("distance_km").over(order))
-            .where(F.col("distance_km") == F.col("_best"))
+            .where(F.col("site_id").isNull() | (F.col("distance_km") == F.col("_best")))
             .drop("_best")
             .withColumn("round", F.lit(k))
             .checkpoint(eager=True)
         )
-        found.append(ties)
-        if k == len(radii) - 1:
-            break
-        todo = todo.join(ties.select(*keys), keys, "left_anti").checkpoint(eager=True)
-        if todo.isEmpty():
+        found.append(result.where(F.col("site_id").isNotNull()))
+        todo = result.where(F.col("site_id").isNull()).select(*ping_cols)
+        if k == len(radii) - 1 or todo.isEmpty():
             break
     out = found[0]
     for more in found[1:]:
