@@ -128,3 +128,16 @@ def test_canonical_columns_rejects_absent(spark):
     df = spark.createDataFrame([Row(ident="x", latitude="1", longitude="2")])
     with pytest.raises(ValueError, match="iata_code"):
         canonical_columns(df)
+
+
+def test_load_splits_every_record_once(spark, sf001, tmp_path):
+    from nearfield.plans.records import ping_message_load
+    from nearfield.plans.tables import table as read_table
+    kept = ping_message_load(spark, sf001, out_dir=str(tmp_path / "load"))
+    quarantine = spark.read.parquet(str(tmp_path / "load" / "quarantine"))
+    distinct = read_table(spark, sf001, "ping_records").select("topic", "partition", "offset").distinct()
+    first = sorted(kept.collect())
+    assert len(first) + quarantine.count() == distinct.count()
+    # Rerunning leaves both tables as they were.
+    again = ping_message_load(spark, sf001, out_dir=str(tmp_path / "load"))
+    assert sorted(again.collect()) == first
