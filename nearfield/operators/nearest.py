@@ -42,31 +42,51 @@ _TIE_TYPE = T.StructType([
 ])
 
 
-def choose_strategy(sites: DataFrame, strategy: str = "auto",
+class BroadcastSites:
+    """A site table prepared once for the broadcast strategy.
+
+    Holds the size-checked, packed site vectors as a Spark broadcast, so a
+    long-running job (the streaming service) searches every micro-batch
+    against the same copy instead of collecting the table again.  Call
+    :meth:`release` when the table is no longer used.
+    """
+
+    def __init__(self, sites: DataFrame, broadcast_limit: int = BROADCAST_SITE_LIMIT):
+        cols = SITE_COLUMNS + [c for c in ("valid_from", "valid_to") if c in sites.columns]
+        table = sites.select(*cols).limit(broadcast_limit + 1).toArrow()
+        if table.num_rows > broadcast_limit:
+            raise ValueError(f"site table exceeds the broadcast limit of {broadcast_limit} rows")
+        self.rows = table.num_rows
+        self.value = sites.sparkSession.sparkContext.broadcast(pack_sites(table))
+
+    def release(self) -> None:
+        self.value.destroy()
+
+
+def choose_strategy(sites, strategy: str = "auto",
                     broadcast_limit: int = BROADCAST_SITE_LIMIT) -> str:
     """``broadcast`` when the site table is proven small enough, else ``grid``."""
     if strategy not in ("auto", "broadcast", "grid"):
         raise ValueError(f"unknown strategy {strategy!r}")
+    if isinstance(sites, BroadcastSites):
+        if strategy == "grid":
+            raise ValueError("a broadcast site table can only be searched by the broadcast strategy")
+        return "broadcast"
     if strategy != "auto":
         return strategy
     return "broadcast" if sites.limit(broadcast_limit + 1).count() <= broadcast_limit else "grid"
 
 
-def _with_ties(pings: DataFrame, sites: DataFrame, broadcast_limit: int, ties: str) -> DataFrame:
+def _with_ties(pings: DataFrame, sites, broadcast_limit: int, ties: str) -> DataFrame:
     """Append the ``_ties`` list (nearest sites with distances) to every ping
     by the broadcast kernel."""
-    spark = pings.sparkSession
-    cols = SITE_COLUMNS + [c for c in ("valid_from", "valid_to") if c in sites.columns]
-    table = sites.select(*cols).limit(broadcast_limit + 1).toArrow()
-    if table.num_rows > broadcast_limit:
-        raise ValueError(f"site table exceeds the broadcast limit of {broadcast_limit} rows")
-    packed = spark.sparkContext.broadcast(pack_sites(table))
+    prepared = sites if isinstance(sites, BroadcastSites) else BroadcastSites(sites, broadcast_limit)
     out_type = T.StructType(pings.schema.fields + [T.StructField("_ties", T.ArrayType(_TIE_TYPE))])
 
     def arrow_schema(rb_schema: pa.Schema) -> pa.Schema:
         return rb_schema.append(pa.field("_ties", pa.list_(TIE_STRUCT)))
 
-    return pings.mapInArrow(make_kernel(packed, arrow_schema, ties), out_type)
+    return pings.mapInArrow(make_kernel(prepared.value, arrow_schema, ties), out_type)
 
 
 def nearest_sites(pings: DataFrame, sites: DataFrame, keys: list[str] | None = None,
@@ -75,7 +95,8 @@ def nearest_sites(pings: DataFrame, sites: DataFrame, keys: list[str] | None = N
     """Nearest sites of every ping.
 
     ``pings`` needs ``lat`` and ``lng`` (valid, non-null); its other columns
-    pass through.  ``sites`` needs ``ident, site_id, site_lat, site_lng``.
+    pass through.  ``sites`` needs ``ident, site_id, site_lat, site_lng``,
+    or is a :class:`BroadcastSites` prepared earlier.
     With ``ties="all"`` each ping gives one row per site at its minimum
     distance, with ``tie_rank`` counting from 1 in site id order; with
     ``ties="first"`` only the smallest site id is kept.  Pings get no row

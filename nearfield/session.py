@@ -68,7 +68,10 @@ def spread(df, spark: SparkSession | None = None):
     if df.isStreaming:
         return df
     spark = spark or df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    try:
+        want = spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the input as is.
+        return df
+    return df.repartition(want) if have < want else df

@@ -71,12 +71,13 @@ class ServiceSettings:
 
 
 class SiteTable:
-    """The cached site table of a running service, re-read on demand."""
+    """The site table of a running service: read once, validated, and
+    broadcast once for every micro-batch; re-read on demand."""
 
     def __init__(self, spark: SparkSession, site_file: str):
         self.spark, self.site_file = spark, site_file
         self.stamp = site_file_stamp(spark, site_file)
-        self.table = load_sites(spark, site_file)
+        self.table = nearest.BroadcastSites(load_sites(spark, site_file))
 
     def refresh(self) -> bool:
         """Re-read the site file if it changed since it was read; True if so."""
@@ -84,11 +85,11 @@ class SiteTable:
         if stamp == self.stamp:
             return False
         self.release()
-        self.stamp, self.table = stamp, load_sites(self.spark, self.site_file)
+        self.stamp, self.table = stamp, nearest.BroadcastSites(load_sites(self.spark, self.site_file))
         return True
 
     def release(self) -> None:
-        self.table.unpersist()
+        self.table.release()
 
 
 class Service:
@@ -111,9 +112,8 @@ class Service:
 
 
 def load_sites(spark: SparkSession, site_file: str) -> DataFrame:
-    """The validated site table from the airport CSV, cached for reuse."""
-    sites = airport_source.site_snapshot(airport_source.csv_header_scan(spark, site_file))
-    return sites.persist()
+    """The validated site table from the airport CSV."""
+    return airport_source.site_snapshot(airport_source.csv_header_scan(spark, site_file))
 
 
 def site_file_stamp(spark: SparkSession, site_file: str) -> tuple:
@@ -124,9 +124,10 @@ def site_file_stamp(spark: SparkSession, site_file: str) -> tuple:
     return (row["n"], row["t"])
 
 
-def match_batch(records: DataFrame, sites: DataFrame) -> DataFrame:
+def match_batch(records: DataFrame, sites) -> DataFrame:
     """The per-batch rule: each user's nearest sites over the user's pings
-    in this batch, all ties, as ``user_id, site_id, distance_km``."""
+    in this batch, all ties, as ``user_id, site_id, distance_km``.
+    ``sites`` is a site DataFrame or a prepared broadcast of one."""
     pings = decode_pings(records, distinct=True)
     return nearest.nearest_site_per_user(pings, sites, ties="all")
 
@@ -303,12 +304,14 @@ def start_csv_service(spark: SparkSession, files_dir: str, sites: DataFrame, out
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """The service over user CSV drops: one file per micro-batch, each
     user's nearest sites within that file, written per batch as
-    ``file_name, user_id, site_id, distance_km``."""
+    ``file_name, user_id, site_id, distance_km``.  The site table is
+    broadcast once for the whole run."""
+    prepared = nearest.BroadcastSites(sites)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         pings = user_files.user_file_pings(batch).where("ok")
         per_file = pings.withColumn("user_id", F.struct("file_name", "user_id"))
-        matches = nearest.nearest_site_per_user(per_file, sites, ties="all",
+        matches = nearest.nearest_site_per_user(per_file, prepared, ties="all",
                                                 keys=["file_name", "line_no"])
         out = matches.select(F.col("user_id.file_name").alias("file_name"),
                              F.col("user_id.user_id").alias("user_id"), "site_id", "distance_km")
