@@ -41,6 +41,7 @@ def hourly_site_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_ping_with_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-ping matches keeping every ping column and the airport's ident."""
     return nearest.nearest_site_per_ping(pings(spark, tables_dir), sites(spark, tables_dir))
 
 
@@ -54,6 +55,14 @@ def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.distance_quantiles(_per_ping(spark, tables_dir))
 
 
+def site_coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far pings are from their nearest airport, per country of that
+    airport: ping and user counts with the median and 90th percentile
+    distance, to show where airport coverage is thin."""
+    return reports.coverage_by_country(_per_ping_with_ts(spark, tables_dir),
+                                       table(spark, tables_dir, "airports"))
+
+
 def nearest_site_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pings whose nearest airport differs from the user's previous ping's."""
     return history.site_switches(_per_ping_with_ts(spark, tables_dir))

@@ -89,3 +89,23 @@ def test_message_sink_rewrite_is_idempotent(spark, tmp_path):
     sink.publish(msgs.limit(1), 1)
     got = sorted((r.batch_id, r.value) for r in read_published(spark, str(tmp_path / "out")).collect())
     assert got == [(0, "u1,AAA"), (0, "u2,BBB"), (1, "u1,AAA")]
+
+
+def test_coverage_by_country_within_rank_error(spark, sf001):
+    matched = report_jobs._per_ping_with_ts(spark, sf001)
+    countries = table(spark, sf001, "airports").select("ident", "iso_country")
+    exact = {}
+    for r in matched.join(countries, "ident").select("iso_country", "distance_km", "user_id").collect():
+        exact.setdefault(r.iso_country, []).append((r.distance_km, r.user_id))
+    got = report_jobs.site_coverage_by_country(spark, sf001).collect()
+    assert {r.iso_country for r in got} == set(exact)
+    for r in got:
+        values = sorted(d for d, _ in exact[r.iso_country])
+        n = len(values)
+        assert r.pings == n and r.users == len({u for _, u in exact[r.iso_country]})
+        for q, v in ((0.5, r.median_km), (0.9, r.p90_km)):
+            below, at_or_below = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            assert below < n and values[below] == v
+            # With repeated values, v is right when the ranks it covers meet
+            # the allowed band around q * n.
+            assert below <= (q + 0.01) * n + 1 and at_or_below >= (q - 0.01) * n - 1
