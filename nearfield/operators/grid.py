@@ -24,6 +24,8 @@ FIRST_RADIUS_KM = 50.0
 RADIUS_GROWTH = 4.0
 # Cube sides are widened by this factor so rounding never loses a site.
 CELL_MARGIN = 1e-6
+# Optional site-version interval, microseconds since the epoch (null: open).
+VALIDITY = ("valid_from", "valid_to")
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
@@ -50,10 +52,11 @@ def site_copies(sites: DataFrame, radius_km: float) -> DataFrame:
     base = _cells(sites, "site_lat", "site_lng", side)
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                         for a, b, c in _OFFSETS])
+    extra = [c for c in VALIDITY if c in sites.columns]
     return (
         base.withColumn("_o", F.explode(offsets))
         .select(
-            "ident", "site_id", "site_lat", "site_lng",
+            "ident", "site_id", "site_lat", "site_lng", *extra,
             (F.col("_cx") + F.col("_o.a")).alias("_cx"),
             (F.col("_cy") + F.col("_o.b")).alias("_cy"),
             (F.col("_cz") + F.col("_o.c")).alias("_cz"),
@@ -85,7 +88,9 @@ def nearest_in_rounds(pings: DataFrame, sites: DataFrame, keys: list[str],
     Returns the ping columns plus ``ident, site_id, site_lat, site_lng,
     distance_km, tie_rank, round``; ``tie_rank`` 1 is the smallest site id
     among the sites at the ping's minimum distance.  ``keys`` must identify
-    a ping (rows sharing a key are treated as one ping).
+    a ping (rows sharing a key are treated as one ping).  When ``sites``
+    carries ``valid_from`` and ``valid_to``, each row is a site version and
+    is a candidate only for pings whose ``ts`` lies in that interval.
 
     Each round is one left outer join of the unsettled pings to the site
     copies, with the radius as part of the join condition, ranked per ping
@@ -95,7 +100,8 @@ def nearest_in_rounds(pings: DataFrame, sites: DataFrame, keys: list[str],
     checkpoint_root(pings.sparkSession)
     radii = radii or radius_schedule()
     ping_cols = pings.columns
-    sites = sites.select("ident", "site_id", "site_lat", "site_lng")
+    versions = all(c in sites.columns for c in VALIDITY)
+    sites = sites.select("ident", "site_id", "site_lat", "site_lng", *(VALIDITY if versions else ()))
     todo = pings
     found = []
     for k, radius in enumerate(radii):
@@ -103,13 +109,16 @@ def nearest_in_rounds(pings: DataFrame, sites: DataFrame, keys: list[str],
         p = _cells(todo, "lat", "lng", side).alias("p")
         s = site_copies(sites, radius).alias("s")
         distance = haversine_km("p.lat", "p.lng", "s.site_lat", "s.site_lng")
-        joined = p.join(
-            s,
-            (F.col("p._cx") == F.col("s._cx")) & (F.col("p._cy") == F.col("s._cy"))
-            & (F.col("p._cz") == F.col("s._cz")) & (distance <= radius),
-            "left",
-        ).select(*[F.col(f"p.{c}") for c in ping_cols],
-                 *[F.col(f"s.{c}") for c in ("ident", "site_id", "site_lat", "site_lng")])
+        cond = ((F.col("p._cx") == F.col("s._cx")) & (F.col("p._cy") == F.col("s._cy"))
+                & (F.col("p._cz") == F.col("s._cz")) & (distance <= radius))
+        if versions:
+            t = F.unix_micros(F.col("p.ts"))
+            cond = (cond & (F.col("s.valid_from").isNull() | (F.col("s.valid_from") <= t))
+                    & (F.col("s.valid_to").isNull() | (t < F.col("s.valid_to"))))
+        joined = p.join(s, cond, "left").select(
+            *[F.col(f"p.{c}") for c in ping_cols],
+            *[F.col(f"s.{c}") for c in ("ident", "site_id", "site_lat", "site_lng")],
+        )
         joined = joined.withColumn(
             "distance_km", haversine_km("lat", "lng", "site_lat", "site_lng"))
         order = Window.partitionBy(*keys).orderBy("distance_km", "site_id", "ident")

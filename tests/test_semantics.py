@@ -141,3 +141,16 @@ def test_load_splits_every_record_once(spark, sf001, tmp_path):
     # Rerunning leaves both tables as they were.
     again = ping_message_load(spark, sf001, out_dir=str(tmp_path / "load"))
     assert sorted(again.collect()) == first
+
+
+def test_as_of_strategies_agree(spark, sf001):
+    from nearfield.operators import site_changes
+    from nearfield.plans.tables import pings, sites, table
+    versions = site_changes.site_versions(
+        sites(spark, sf001), site_changes.decode_site_changes(table(spark, sf001, "airport_records")))
+    p = pings(spark, sf001)
+    cols = ["partition", "offset", "site_id"]
+    a = nearest.nearest_sites(p, versions, keys=["partition", "offset"], ties="first", strategy="broadcast")
+    b = nearest.nearest_sites(p, versions, keys=["partition", "offset"], ties="first", strategy="grid")
+    assert a.count() == b.count()
+    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
