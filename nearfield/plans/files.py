@@ -8,7 +8,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearfield.operators import audit, nearest
 from nearfield.plans.tables import sites, table

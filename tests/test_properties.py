@@ -83,3 +83,34 @@ def test_strategies_match_brute_force(spark, ping_rows, site_rows):
     for r in nearest.nearest_site_per_user(extra, site_df).collect():
         more.setdefault(r.user_id, set()).add(r.site_id)
     assert {u: v for u, v in more.items() if u != "z"} == want
+
+
+NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _python_degrees(text, limit):
+    """The coordinate rule written out in plain Python."""
+    import re
+    if text is None:
+        return None
+    t = text.strip(" \t\r\n")
+    if not re.fullmatch(NUMBER_RE, t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) and abs(v) <= limit else None
+
+
+pieces = st.sampled_from(["0", "1", "9", "45", "180", "90.5", ".", "-", "+", "e", "E", "5",
+                          " ", "\t", "x", "NaN", "Infinity", "１", ",", "d", "e400", "00"])
+texts = st.lists(st.lists(pieces, max_size=6).map("".join), min_size=1, max_size=60)
+
+
+@SLOW
+@given(texts)
+def test_coordinate_rule_matches_plain_python(spark, values):
+    from nearfield.functions import parse_lat, parse_lng
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = df.select("t", parse_lat("t").alias("lat"), parse_lng("t").alias("lng")).collect()
+    for r in got:
+        assert r.lat == _python_degrees(r.t, 90.0), r.t
+        assert r.lng == _python_degrees(r.t, 180.0), r.t

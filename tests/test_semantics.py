@@ -4,7 +4,6 @@ import math
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from nearfield.functions import haversine_km
 from nearfield.operators import nearest
