@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 # Offsets per block in the lateness scan.
 OFFSET_BLOCK = 1 << 16
-# Event-time bucket for per-user ordered scans, in microseconds (one hour).
-TIME_BUCKET_MICROS = 3_600_000_000
+# Event-time bucket for per-user ordered scans, in microseconds (one minute).
+# A window group holds one user's pings of one bucket, so its size is the
+# user's ping rate times the bucket width, whatever the data volume; the
+# per-user summary holds at most (time span / bucket width) rows.
+TIME_BUCKET_MICROS = 60_000_000
 
 
 def _micros(c) -> F.Column:
