@@ -41,18 +41,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, making sure DataFrame checkpoints use it.
 
-    Reads ``spark.checkpoint.dir``.  When it is unset (a local run), a fresh
-    temporary folder is created and recorded in the session so that later
-    calls agree.
+    Reads ``spark.checkpoint.dir`` from the session's configuration.  When
+    it is unset (a local run), a fresh temporary folder becomes the
+    context's checkpoint folder, and later calls return that folder.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="nearfield-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="nearfield-ckpt-"))
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
