@@ -13,10 +13,18 @@ execution's skew-join handling.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearfield.functions import HALF_CIRCUMFERENCE_KM, chord_for_km, haversine_km, unit_vector
+from nearfield.functions import (
+    EARTH_RADIUS_KM,
+    HALF_CIRCUMFERENCE_KM,
+    chord_for_km,
+    haversine_km,
+    unit_vector,
+)
 from nearfield.session import checkpoint_root
 
 # Round k searches FIRST_RADIUS_KM * RADIUS_GROWTH**k kilometres.
@@ -37,6 +45,17 @@ def radius_schedule(first_km: float = FIRST_RADIUS_KM, growth: float = RADIUS_GR
     return radii
 
 
+def first_radius_for(site_count: int, cap_km: float = FIRST_RADIUS_KM) -> float:
+    """A first search radius near the typical spacing of ``site_count``
+    sites spread over the sphere (at most ``cap_km``, at least 1 km), so
+    that most pings settle in the first round with a handful of candidates
+    even when the site table is very large."""
+    if site_count <= 0:
+        return cap_km
+    spacing = EARTH_RADIUS_KM * math.sqrt(4 * math.pi / site_count)
+    return max(1.0, min(cap_km, spacing))
+
+
 def _cells(df: DataFrame, lat: str, lng: str, side: float) -> DataFrame:
     x, y, z = unit_vector(lat, lng)
     return (

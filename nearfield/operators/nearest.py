@@ -110,7 +110,8 @@ def nearest_sites(pings: DataFrame, sites: DataFrame, keys: list[str] | None = N
     if how == "grid":
         if not keys:
             raise ValueError("the grid strategy needs key columns that identify a ping")
-        out = grid.nearest_in_rounds(pings, sites, keys).drop("round")
+        radii = grid.radius_schedule(first_km=grid.first_radius_for(sites.count()))
+        out = grid.nearest_in_rounds(pings, sites, keys, radii).drop("round")
         if ties == "first":
             out = out.where(F.col("tie_rank") == 1)
         return out.select(*ping_cols, *SITE_COLUMNS, "distance_km", "tie_rank")

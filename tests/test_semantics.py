@@ -153,3 +153,16 @@ def test_as_of_strategies_agree(spark, sf001):
     b = nearest.nearest_sites(p, versions, keys=["partition", "offset"], ties="first", strategy="grid")
     assert a.count() == b.count()
     assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
+
+
+def test_grid_exact_from_any_first_radius(spark, sf001):
+    from nearfield.operators import grid
+    from nearfield.plans.tables import pings, sites
+    p, s = pings(spark, sf001), sites(spark, sf001)
+    keys = ["partition", "offset"]
+    small = grid.nearest_in_rounds(p, s, keys, grid.radius_schedule(first_km=1.0))
+    want = nearest.nearest_site_per_ping(p, s, strategy="broadcast")
+    got = small.where("tie_rank = 1")
+    assert got.count() == want.count()
+    assert got.select(*keys, "site_id").exceptAll(want.select(*keys, "site_id")).count() == 0
+    assert grid.first_radius_for(10**8) < 3 and grid.first_radius_for(1000) == 50.0
