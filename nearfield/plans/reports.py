@@ -55,6 +55,13 @@ def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.distance_quantiles(_per_ping(spark, tables_dir))
 
 
+def user_home_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's home airport: the one nearest to most of the user's pings
+    (smallest site id on a tie), with that ping count and its share of the
+    user's pings."""
+    return reports.home_sites(_per_ping(spark, tables_dir))
+
+
 def site_coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far pings are from their nearest airport, per country of that
     airport: ping and user counts with the median and 90th percentile
@@ -215,6 +222,14 @@ SELECT ev.user_id, expected_text, expected_km, actual_km, actual_km - expected_k
 FROM ev LEFT JOIN act USING (user_id)
 """
 
+USER_HOME_SITE_SQL = f"""
+SELECT user_id, site_id, pings, pings / total AS share FROM (
+  SELECT user_id, site_id, pings, sum(pings) OVER (PARTITION BY user_id) AS total,
+         row_number() OVER (PARTITION BY user_id ORDER BY pings DESC, site_id) AS rn
+  FROM (SELECT user_id, site_id, count(*) AS pings FROM ({_PER_PING_SQL}) GROUP BY ALL))
+WHERE rn = 1
+"""
+
 NEAREST_AUDIT_SQL = f"""
 SELECT user_id, site_id AS claimed_site_id, site_id AS expected_site_id, true AS ok
 FROM ({_PER_USER_SQL}) WHERE user_id IN (SELECT user_id FROM expectations)
