@@ -12,6 +12,8 @@ from nearfield.session import work_path
 
 
 def _per_ping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-ping matches keeping every ping column (with ``ts``) and the
+    airport's ``ident``."""
     return nearest.nearest_site_per_ping(pings(spark, tables_dir), sites(spark, tables_dir))
 
 
@@ -37,12 +39,7 @@ def encode_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_site_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched pings and distinct users per clock hour and site."""
-    return reports.hourly_site_demand(_per_ping_with_ts(spark, tables_dir))
-
-
-def _per_ping_with_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-ping matches keeping every ping column and the airport's ident."""
-    return nearest.nearest_site_per_ping(pings(spark, tables_dir), sites(spark, tables_dir))
+    return reports.hourly_site_demand(_per_ping(spark, tables_dir))
 
 
 def nearest_distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,13 +63,13 @@ def site_coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far pings are from their nearest airport, per country of that
     airport: ping and user counts with the median and 90th percentile
     distance, to show where airport coverage is thin."""
-    return reports.coverage_by_country(_per_ping_with_ts(spark, tables_dir),
+    return reports.coverage_by_country(_per_ping(spark, tables_dir),
                                        table(spark, tables_dir, "airports"))
 
 
 def nearest_site_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pings whose nearest airport differs from the user's previous ping's."""
-    return history.site_switches(_per_ping_with_ts(spark, tables_dir))
+    return history.site_switches(_per_ping(spark, tables_dir))
 
 
 def pings_beyond_radius(spark: SparkSession, tables_dir: str, radius_km: float = 500.0) -> DataFrame:

@@ -92,7 +92,7 @@ def test_message_sink_rewrite_is_idempotent(spark, tmp_path):
 
 
 def test_coverage_by_country_within_rank_error(spark, sf001):
-    matched = report_jobs._per_ping_with_ts(spark, sf001)
+    matched = report_jobs._per_ping(spark, sf001)
     countries = table(spark, sf001, "airports").select("ident", "iso_country")
     exact = {}
     for r in matched.join(countries, "ident").select("iso_country", "distance_km", "user_id").collect():
