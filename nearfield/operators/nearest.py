@@ -7,7 +7,8 @@ exact strategies produce them:
 
 * ``broadcast`` - the site table, after a size check, is sent to every task
   as unit vectors; a vectorised Arrow kernel picks candidate sites per ping
-  and Spark computes the distances.  Pings are never shuffled.
+  by dot product and settles them by haversine distance
+  (:mod:`nearfield.operators.kernel`).  Pings are never shuffled.
 * ``grid`` - for site tables too large to copy to every worker: an
   equi-join on unit-vector cubes in rounds of growing radius
   (:mod:`nearfield.operators.grid`).
@@ -184,6 +185,9 @@ def rows_at_minimum(pings: DataFrame, sites: DataFrame, **opts) -> DataFrame:
 
     A pair at the user's minimum is necessarily at its ping's own minimum,
     so only each ping's tied nearest sites are examined - never all pairs.
+    The per-user minimum is a partial aggregate joined back on the user, so
+    a heavy user's rows are split by adaptive execution's skew handling
+    rather than windowed in one task.
     """
     keys = opts.pop("keys", ["partition", "offset"])
     tied = nearest_sites(pings, sites, keys=keys, ties="all", **opts)
