@@ -2,11 +2,13 @@
 
 On the unit sphere the nearest site to a ping is the one with the largest
 dot product between their unit vectors.  For each Arrow batch of pings the
-kernel multiplies the pings' vectors with every site vector (in chunks that
-bound memory) and keeps every site whose dot product lies within
-``DOT_SLACK`` of the best one.  The slack is many orders of magnitude above
-rounding error, so the true nearest sites are always among these candidates,
-and it admits only sites a few metres from the best.  The haversine distance
+kernel multiplies the pings' vectors with every site vector in single
+precision (in chunks that bound memory), keeps the sites near each ping's
+best, and recomputes those in double precision, keeping every site whose dot
+product lies within ``DOT_SLACK`` of the best one.  The slacks are many
+orders of magnitude above rounding error, so the true nearest sites are
+always among these candidates, and only sites a few metres from the best are
+admitted.  The haversine distance
 of each candidate then decides: every candidate at the minimum distance is a
 tie.  Sites are held sorted by ``(site_id, ident)`` in UTF-8 byte order, so
 each ping's ties come out in that order and the first is the smallest id.
@@ -32,6 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EARTH_RADIUS_KM = 6371.0
 # Dot-product tolerance for candidates (rounding error is below 1e-15).
 DOT_SLACK = 1e-10
+# Tolerance of the first, single-precision pass (its rounding error is
+# below 1e-6), which only narrows the sites the exact pass looks at.
+COARSE_SLACK = 1e-5
 # Upper bound on pings x sites products held in memory at once.
 CHUNK_CELLS = 1 << 22
 
@@ -68,8 +73,10 @@ def pack_sites(table: pa.Table) -> dict:
     """
     table = table.sort_by([("site_id", "ascending"), ("ident", "ascending")])
     cols = {n: table.column(n).combine_chunks().cast(t) for n, t in SITE_FIELDS}
+    xyz = unit_vectors(cols["site_lat"].to_numpy(), cols["site_lng"].to_numpy())
     packed = {
-        "xyz": unit_vectors(cols["site_lat"].to_numpy(), cols["site_lng"].to_numpy()),
+        "xyz": xyz,
+        "xyz32": xyz.astype(np.float32),
         "lat": cols["site_lat"].to_numpy(),
         "lng": cols["site_lng"].to_numpy(),
         "ident": cols["ident"],
@@ -85,20 +92,39 @@ def pack_sites(table: pa.Table) -> dict:
 
 def _candidates(pv: np.ndarray, sites: dict, ts: np.ndarray | None):
     """(ping index, site index) of every candidate, grouped by ping and in
-    site order within a ping."""
-    xyz = sites["xyz"]
+    site order within a ping.
+
+    A single-precision product of all pings and sites keeps the sites within
+    ``COARSE_SLACK`` of each ping's best; their dot products are then
+    recomputed in double precision and only those within ``DOT_SLACK`` of
+    the best remain.  The coarse slack is far above single-precision error,
+    so no site the exact test would keep is lost.
+    """
+    xyz, xyz32 = sites["xyz"], sites["xyz32"]
+    pv32 = pv.astype(np.float32)
     step = max(1, CHUNK_CELLS // len(xyz))
     rows, cols = [], []
+    versions = "from" in sites
     for start in range(0, len(pv), step):
-        dots = pv[start:start + step] @ xyz.T
-        if "from" in sites:
+        dots = pv32[start:start + step] @ xyz32.T
+        if versions:
             t = ts[start:start + step, None]
             dots[(t < sites["from"]) | (t >= sites["to"])] = -np.inf
         best = dots.max(axis=1, keepdims=True)
-        r, c = np.nonzero((dots >= best - DOT_SLACK) & np.isfinite(dots))
+        near = dots >= best - COARSE_SLACK
+        if versions:
+            near &= np.isfinite(dots)
+        r, c = np.nonzero(near)
         rows.append(r + start)
         cols.append(c)
-    return np.concatenate(rows), np.concatenate(cols)
+    r, c = np.concatenate(rows), np.concatenate(cols)
+    if len(r) == 0:
+        return r, c
+    exact = np.einsum("ij,ij->i", pv[r], xyz[c])
+    starts = np.flatnonzero(np.r_[True, r[1:] != r[:-1]])
+    group_best = np.maximum.reduceat(exact, starts)
+    keep = exact >= np.repeat(group_best, np.diff(np.r_[starts, len(r)])) - DOT_SLACK
+    return r[keep], c[keep]
 
 
 def tie_lists(lat: np.ndarray, lng: np.ndarray, sites: dict, ties: str = "all",
