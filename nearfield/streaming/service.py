@@ -127,8 +127,10 @@ def site_file_stamp(spark: SparkSession, site_file: str) -> tuple:
 def match_batch(records: DataFrame, sites) -> DataFrame:
     """The per-batch rule: each user's nearest sites over the user's pings
     in this batch, all ties, as ``user_id, site_id, distance_km``.
-    ``sites`` is a site DataFrame or a prepared broadcast of one."""
-    pings = decode_pings(records, distinct=True)
+    ``sites`` is a site DataFrame or a prepared broadcast of one.  Copies of
+    a record cannot change a minimum, so the batch is not de-duplicated
+    again (which saves a shuffle per micro-batch)."""
+    pings = decode_pings(records, distinct=False)
     return nearest.nearest_site_per_user(pings, sites, ties="all")
 
 
