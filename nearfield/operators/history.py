@@ -82,11 +82,18 @@ def site_switches(matches: DataFrame, bucket_micros: int = TIME_BUCKET_MICROS) -
     of the user's latest earlier bucket from a per-bucket summary.
     """
     order_cols = ["ts", "partition", "offset"]
-    m = matches.withColumn("_bkt", F.floor(_micros("ts") / F.lit(bucket_micros)))
+    # One exchange by (user, bucket) feeds both the window and the bucket
+    # summary, so the matches are computed and shuffled once; buckets bound
+    # the group sizes, so no key can grow with the data.
+    m = matches.withColumn("_bkt", F.floor(_micros("ts") / F.lit(bucket_micros))).repartition(
+        "user_id", "_bkt")
     inside = Window.partitionBy("user_id", "_bkt").orderBy(*order_cols)
     m = m.withColumn("_prev", F.lag("site_id").over(inside)).withColumn(
         "_rn", F.row_number().over(inside))
-    last = m.groupBy("user_id", "_bkt").agg(F.max(F.struct(*order_cols, "site_id")).alias("_l"))
+    # The summary reads the same columns as the window, keeping the two
+    # branches identical so that their shared exchange is reused.
+    last = m.groupBy("user_id", "_bkt").agg(
+        F.max(F.struct(*order_cols, "site_id", "distance_km")).alias("_l"))
     per_user = Window.partitionBy("user_id").orderBy("_bkt")
     last = last.withColumn("_prev_bkt_site", F.lag(F.col("_l")["site_id"]).over(per_user)).drop("_l")
     prev = F.when(F.col("_rn") == 1, F.col("_prev_bkt_site")).otherwise(F.col("_prev"))
