@@ -166,3 +166,27 @@ def test_grid_exact_from_any_first_radius(spark, sf001):
     assert got.count() == want.count()
     assert got.select(*keys, "site_id").exceptAll(want.select(*keys, "site_id")).count() == 0
     assert grid.first_radius_for(10**8) < 3 and grid.first_radius_for(1000) == 50.0
+
+
+def test_duplicate_files_need_identical_lines_in_order(spark):
+    import datetime as dt
+    from nearfield.sources.user_files import duplicate_files
+    t0 = dt.datetime(2026, 3, 2)
+    files = {
+        "a.csv": (0, ["h", "u1,1,2", "u2,3,4"]),
+        "b.csv": (1, ["h", "u1,1,2", "u2,3,4"]),        # same as a, later
+        "c.csv": (2, ["h", "u1,1,2", "u2,3,5"]),        # one line differs
+        "d.csv": (3, ["h", "u2,3,4", "u1,1,2"]),        # same lines, other order
+        "e.csv": (4, ["h", "u1,1,2", "u2,3,4"]),        # a third copy of a
+    }
+    rows = [Row(file_name=n, modified_at=t0 + dt.timedelta(minutes=m), line_no=i + 1, line=line)
+            for n, (m, lines) in files.items() for i, line in enumerate(lines)]
+    got = sorted((r.file_name, r.original_file_name, r.lines) for r in duplicate_files(spark.createDataFrame(rows)).collect())
+    assert got == [("b.csv", "a.csv", 3), ("e.csv", "a.csv", 3)]
+
+
+def test_kafka_starting_offsets_json():
+    import json
+    from nearfield.streaming.sources import _kafka_offsets
+    assert _kafka_offsets("t", "earliest") == "earliest"
+    assert json.loads(_kafka_offsets("t", {0: 5, 3: 10})) == {"t": {"0": 5, "3": 10}}
