@@ -23,3 +23,11 @@ def test_checkpoint_folder_chosen_when_unset(tmp_path):
     out = subprocess.run([sys.executable, "-c", SCRIPT.format(root=ROOT)], env=env,
                          capture_output=True, text=True, timeout=300)
     assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from nearfield.__main__ import batch_jobs, main
+    assert "nearest_site" in batch_jobs() and "duplicate_file_drops" in batch_jobs()
+    main(["nearest_site_one_per_user", sf001, str(tmp_path / "out")])
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert got.columns == ["user_id", "site_id", "distance_km"] and got.count() > 0
