@@ -114,3 +114,35 @@ def test_coordinate_rule_matches_plain_python(spark, values):
     for r in got:
         assert r.lat == _python_degrees(r.t, 90.0), r.t
         assert r.lng == _python_degrees(r.t, 180.0), r.t
+
+
+events = st.lists(st.tuples(st.integers(0, 1), st.integers(-30, 30), st.booleans()), min_size=1, max_size=60)
+
+
+@SLOW
+@given(events)
+def test_lateness_scan_across_blocks_matches_brute_force(spark, steps):
+    """Small offset blocks force the cross-block summary to carry the
+    running maximum; the result must equal a plain per-partition scan."""
+    import datetime as dt
+    from nearfield.operators.history import late_records
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows, next_offset, clock = [], {0: 0, 1: 0}, {0: 0, 1: 0}
+    for part, jump, copy in steps:
+        clock[part] += jump
+        off = next_offset[part]
+        next_offset[part] += 1
+        row = ("t", part, off, base + dt.timedelta(seconds=clock[part]))
+        rows.append(row)
+        if copy:
+            rows.append(row)  # a replayed copy of the same record
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
+    got = {(r.partition, r.offset): r.lag_seconds for r in late_records(df, 10.0, block=4).collect()}
+    want = {}
+    for part in (0, 1):
+        seen = None
+        for _, p, off, ts in sorted({r for r in rows if r[1] == part}, key=lambda r: r[2]):
+            if seen is not None and (seen - ts).total_seconds() > 10:
+                want[(p, off)] = (seen - ts).total_seconds()
+            seen = ts if seen is None else max(seen, ts)
+    assert got == want
