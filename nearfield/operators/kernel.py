@@ -139,10 +139,12 @@ def tie_lists(lat: np.ndarray, lng: np.ndarray, sites: dict, ties: str = "all",
         return pa.ListArray.from_arrays(pa.array(np.zeros(n + 1, dtype=np.int32)), empty)
     r, c = _candidates(unit_vectors(lat, lng), sites, ts)
     d = haversine(lat[r], lng[r], sites["lat"][c], sites["lng"][c])
-    best = np.full(n, np.inf)
-    np.minimum.at(best, r, d)
-    keep = d == best[r]
-    r, c, d = r[keep], c[keep], d[keep]
+    if len(r):
+        # Candidates come grouped by ping: take each group's minimum.
+        starts = np.flatnonzero(np.r_[True, r[1:] != r[:-1]])
+        best = np.minimum.reduceat(d, starts)
+        keep = d == np.repeat(best, np.diff(np.r_[starts, len(r)]))
+        r, c, d = r[keep], c[keep], d[keep]
     if ties == "first":
         _, first = np.unique(r, return_index=True)
         r, c, d = r[first], c[first], d[first]
