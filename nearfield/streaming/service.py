@@ -14,7 +14,8 @@ The other queries are stream forms of the batch jobs:
   Parquet sink (exactly once across restarts through the sink's log).
 * ``start_running_nearest`` - keeps each user's best match so far in the
   state store and emits users whose minimum or tied set changed.
-* ``start_retry_dedup`` - drops producer retries, keeping the lowest offset.
+* ``start_retry_dedup`` - drops producer retries, keeping the lowest offset
+  (a streaming aggregate, so no per-key Python).
 * ``start_csv_service`` - the service over a folder of user CSV drops, one
   file per micro-batch.
 """
@@ -59,6 +60,8 @@ class ServiceSettings:
     ``{"availableNow": True}``).  With ``refresh_sites`` the site file is
     checked before every micro-batch and re-read when it has changed, so a
     site change shows in the next batch without a restart.
+    ``state_partitions`` sets the query's state partitions (see
+    :func:`start_stream`).
     """
 
     site_file: str
@@ -68,6 +71,7 @@ class ServiceSettings:
     progress: str | None = None
     trigger: dict = field(default_factory=lambda: {"processingTime": "1 second"})
     refresh_sites: bool = False
+    state_partitions: int | None = None
 
 
 class SiteTable:
@@ -111,6 +115,26 @@ class Service:
             self._sites.release()
 
 
+def start_stream(spark: SparkSession, writer, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream, optionally with its own number of state partitions.
+
+    Stateful streams keep state in ``spark.sql.shuffle.partitions``
+    partitions, fixed by the checkpoint at the first start; adaptive
+    execution does not coalesce them.  Size it to the cluster (a few per
+    core) rather than inheriting a batch setting.  The session's setting is
+    restored once the query has started.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def load_sites(spark: SparkSession, site_file: str) -> DataFrame:
     """The validated site table from the airport CSV."""
     return airport_source.site_snapshot(airport_source.csv_header_scan(spark, site_file))
@@ -151,18 +175,18 @@ def start_service(spark: SparkSession, settings: ServiceSettings) -> Service:
         finally:
             batch.unpersist()
 
-    query = (
+    writer = (
         message_stream(spark, settings.source).writeStream
         .foreachBatch(per_batch)
         .option("checkpointLocation", settings.checkpoint)
         .trigger(**settings.trigger)
-        .start()
     )
-    return Service(query, sites)
+    return Service(start_stream(spark, writer, settings.state_partitions), sites)
 
 
 def start_per_ping(spark: SparkSession, source: TopicSettings, sites: DataFrame,
-                   out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                   out_dir: str, checkpoint: str, trigger: dict | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Append each ping's nearest site (smallest id on a tie) to a Parquet
     folder: ``partition, offset, user_id, site_id, distance_km``.
 
@@ -172,9 +196,9 @@ def start_per_ping(spark: SparkSession, source: TopicSettings, sites: DataFrame,
     pings = decode_pings(message_stream(spark, source), distinct=False)
     matched = nearest.nearest_sites(pings, sites, ties="first", strategy="broadcast").select(
         "partition", "offset", "user_id", "site_id", "distance_km")
-    return (matched.writeStream.format("parquet").option("path", out_dir)
+    return start_stream(spark, matched.writeStream.format("parquet").option("path", out_dir)
             .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
+            .trigger(**(trigger or {"availableNow": True})), state_partitions)
 
 
 RUNNING_OUT = "user_id string, site_id string, distance_km double"
@@ -203,7 +227,8 @@ def _update_best(key, batches, state):
 
 
 def start_running_nearest(spark: SparkSession, source: TopicSettings, sites: DataFrame,
-                          out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                          out_dir: str, checkpoint: str, trigger: dict | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Keep each user's best match over all micro-batches so far.
 
     Each batch's tie rows are folded into per-user state (kept in the
@@ -220,9 +245,9 @@ def start_running_nearest(spark: SparkSession, source: TopicSettings, sites: Dat
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_table(batch, out_dir, batch_id)
 
-    return (changes.writeStream.outputMode("update").foreachBatch(write)
+    return start_stream(spark, changes.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+            .trigger(**(trigger or {"availableNow": True})), state_partitions)
 
 
 def running_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -235,7 +260,8 @@ def running_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_windowed_nearest(spark: SparkSession, source: TopicSettings, sites: DataFrame,
                            out_dir: str, checkpoint: str, window: str = "10 seconds",
-                           delay: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
+                           delay: str = "10 seconds", trigger: dict | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Nearest sites per user and tumbling event-time window, with late pings
     dropped: ``window_start, user_id, site_id, distance_km, pings``.
 
@@ -260,50 +286,56 @@ def start_windowed_nearest(spark: SparkSession, source: TopicSettings, sites: Da
         F.explode(F.filter("s", lambda x: x["distance_km"] == F.col("d"))).alias("t"), "pings",
     ).select("window_start", "user_id", F.col("t.site_id").alias("site_id"),
              F.col("t.distance_km").alias("distance_km"), "pings")
-    return (rows.writeStream.format("parquet").option("path", out_dir)
+    return start_stream(spark, rows.writeStream.format("parquet").option("path", out_dir)
             .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
+            .trigger(**(trigger or {"availableNow": True})), state_partitions)
 
 
-DEDUP_OUT = "partition int, offset long, key binary, value binary, timestamp timestamp"
-DEDUP_STATE = "first_offset long"
+def start_retry_dedup(spark: SparkSession, source: TopicSettings, out_dir: str, checkpoint: str,
+                      trigger: dict | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Drop producer retries: a record whose partition, key, value and
+    timestamp equal those of a record at a lower offset.
 
+    A streaming aggregate keeps, per payload identity, the lowest offset seen
+    so far (in the state store, on the JVM); each micro-batch writes the
+    identities whose lowest offset it set or lowered as that batch's changes
+    under ``out_dir``.  :func:`first_deliveries` reads the result, which is
+    the same for any batching and any arrival order.
+    """
+    records = message_stream(spark, source).select("partition", "offset", "key", "value", "timestamp")
+    firsts = records.groupBy("partition", "key", "value", "timestamp").agg(F.min("offset").alias("offset"))
 
-def _first_delivery(key, batches, state):
-    """Emit a payload the first time it is seen, at its lowest offset."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.loc[[rows["offset"].idxmin()]]
-    state.update((int(first["offset"].iloc[0]),))
-    yield first[["partition", "offset", "key", "value", "timestamp"]]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_table(batch, out_dir, batch_id)
 
+    return start_stream(spark, firsts.writeStream.outputMode("update").foreachBatch(write)
+                        .option("checkpointLocation", checkpoint)
+                        .trigger(**(trigger or {"availableNow": True})), state_partitions)
 
-def start_retry_dedup(spark: SparkSession, source: TopicSettings, out_dir: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Drop producer retries: a record whose partition, key, value and
-    timestamp equal those of a record at a lower offset.  The first delivery
-    of each payload is appended to a Parquet folder."""
-    records = message_stream(spark, source).select("partition", "offset", "key", "value", "timestamp")
-    firsts = records.groupBy("partition", "key", "value", "timestamp").applyInPandasWithState(
-        _first_delivery, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (firsts.writeStream.format("parquet").option("path", out_dir)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
+
+def first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The first delivery of each payload: ``partition, offset, key, value,
+    timestamp`` folded from the changes written by :func:`start_retry_dedup`."""
+    changes = spark.read.parquet(out_dir)
+    return changes.groupBy("partition", "key", "value", "timestamp").agg(
+        F.min("offset").alias("offset")).select("partition", "offset", "key", "value", "timestamp")
 
 
 def start_csv_source(spark: SparkSession, files_dir: str, out_dir: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Stream a folder of user CSV files, one file per micro-batch, into a
     Parquet folder of ``file_name, line_no, id, lat, lng`` text fields."""
     lines = csv_file_stream(spark, files_dir)
-    return (user_files.text_fields(lines).writeStream.format("parquet").option("path", out_dir)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return start_stream(spark, user_files.text_fields(lines).writeStream.format("parquet").option("path", out_dir)
+                  .option("checkpointLocation", checkpoint).outputMode("append")
+                  .trigger(**(trigger or {"availableNow": True})), state_partitions)
 
 
 def start_csv_service(spark: SparkSession, files_dir: str, sites: DataFrame, out_dir: str,
-                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                      checkpoint: str, trigger: dict | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """The service over user CSV drops: one file per micro-batch, each
     user's nearest sites within that file, written per batch as
     ``file_name, user_id, site_id, distance_km``.  The site table is
@@ -319,6 +351,6 @@ def start_csv_service(spark: SparkSession, files_dir: str, sites: DataFrame, out
                              F.col("user_id.user_id").alias("user_id"), "site_id", "distance_km")
         write_batch_table(out, out_dir, batch_id)
 
-    return (csv_file_stream(spark, files_dir).writeStream.foreachBatch(per_batch)
+    return start_stream(spark, csv_file_stream(spark, files_dir).writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+            .trigger(**(trigger or {"availableNow": True})), state_partitions)
