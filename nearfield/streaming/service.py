@@ -13,7 +13,7 @@ The other queries are stream forms of the batch jobs:
 * ``start_per_ping`` - a stateless match of every ping, appended to a
   Parquet sink (exactly once across restarts through the sink's log).
 * ``start_running_nearest`` - keeps each user's best match so far in the
-  state store and emits users whose minimum or tied set changed.
+  state store and writes the minima each batch lowered.
 * ``start_retry_dedup`` - drops producer retries, keeping the lowest offset
   (a streaming aggregate, so no per-key Python).
 * ``start_csv_service`` - the service over a folder of user CSV drops, one
@@ -23,15 +23,11 @@ The other queries are stream forms of the batch jobs:
 from __future__ import annotations
 
 import logging
-import sys
 from dataclasses import dataclass, field
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from nearfield.operators import nearest, reports
 from nearfield.sources import airports as airport_source
@@ -40,9 +36,6 @@ from nearfield.sources.messages import decode_pings
 from nearfield.streaming.sinks import MessageSink, record_progress, write_batch_table
 from nearfield.streaming.sources import TopicSettings, csv_file_stream, message_stream
 
-# The state functions below run in Python workers; ship them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 log = logging.getLogger("nearfield.service")
 
 
@@ -201,61 +194,41 @@ def start_per_ping(spark: SparkSession, source: TopicSettings, sites: DataFrame,
             .trigger(**(trigger or {"availableNow": True})), state_partitions)
 
 
-RUNNING_OUT = "user_id string, site_id string, distance_km double"
-RUNNING_STATE = "best double, sites array<string>"
-
-
-def _update_best(key, batches, state):
-    """State per user: the least distance so far and the site ids at it."""
-    best, sites = (state.get[0], set(state.get[1])) if state.exists else (None, set())
-    changed = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        m = float(pdf["distance_km"].min())
-        at_min = set(pdf.loc[pdf["distance_km"] == m, "site_id"])
-        if best is None or m < best:
-            best, sites, changed = m, at_min, True
-        elif m == best and not at_min <= sites:
-            sites |= at_min
-            changed = True
-    if changed:
-        ordered = sorted(sites)
-        state.update((best, ordered))
-        yield pd.DataFrame({"user_id": [key[0]] * len(ordered), "site_id": ordered,
-                            "distance_km": [best] * len(ordered)})
-
-
 def start_running_nearest(spark: SparkSession, source: TopicSettings, sites: DataFrame,
                           out_dir: str, checkpoint: str, trigger: dict | None = None,
                           state_partitions: int | None = None) -> StreamingQuery:
     """Keep each user's best match over all micro-batches so far.
 
-    Each batch's tie rows are folded into per-user state (kept in the
-    checkpoint's state store); users whose minimum or tied set changed are
-    emitted in update mode and written as that batch's changes under
-    ``out_dir``.  :func:`running_result` reads the current table.
+    Every ping's tied nearest sites feed a streaming aggregate that keeps,
+    per user and site, the least distance seen (state in the checkpoint's
+    state store, partially aggregated map-side, so a heavy user never sends
+    all its pings to one task).  In update mode each batch writes the
+    (user, site) minima it lowered as that batch's changes under ``out_dir``;
+    :func:`running_result` folds them into each user's sites at the user's
+    minimum, which is the same for any batching or order.
     """
     pings = decode_pings(message_stream(spark, source), distinct=False)
     tied = nearest.nearest_sites(pings.select("user_id", "lat", "lng"), sites, ties="all",
-                                 strategy="broadcast").select("user_id", "site_id", "distance_km")
-    changes = tied.groupBy("user_id").applyInPandasWithState(
-        _update_best, RUNNING_OUT, RUNNING_STATE, "update", GroupStateTimeout.NoTimeout)
+                                 strategy="broadcast")
+    minima = tied.groupBy("user_id", "site_id").agg(F.min("distance_km").alias("distance_km"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_table(batch, out_dir, batch_id)
 
-    return start_stream(spark, changes.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})), state_partitions)
+    return start_stream(spark, minima.writeStream.outputMode("update").foreachBatch(write)
+                        .option("checkpointLocation", checkpoint)
+                        .trigger(**(trigger or {"availableNow": True})), state_partitions)
 
 
 def running_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current best-match table: each user's rows from the latest batch
-    that changed them."""
+    """The current best-match table: each user's sites at the user's least
+    distance so far, folded from the changes :func:`start_running_nearest`
+    wrote."""
     changes = spark.read.parquet(out_dir)
-    last = changes.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return changes.join(last, ["user_id", "batch_id"]).select("user_id", "site_id", "distance_km")
+    per_site = changes.groupBy("user_id", "site_id").agg(F.min("distance_km").alias("distance_km"))
+    per_user = Window.partitionBy("user_id")
+    return per_site.withColumn("_m", F.min("distance_km").over(per_user)).where(
+        F.col("distance_km") == F.col("_m")).select("user_id", "site_id", "distance_km")
 
 
 def start_windowed_nearest(spark: SparkSession, source: TopicSettings, sites: DataFrame,
