@@ -146,3 +146,32 @@ def test_lateness_scan_across_blocks_matches_brute_force(spark, steps):
                 want[(p, off)] = (seen - ts).total_seconds()
             seen = ts if seen is None else max(seen, ts)
     assert got == want
+
+
+edge_lat = st.one_of(lat, st.floats(85, 90), st.floats(-90, -85))
+edge_lng = st.one_of(lng, st.floats(175, 180), st.floats(-180, -175))
+edge_points = st.lists(st.tuples(edge_lat, edge_lng), min_size=1, max_size=25)
+
+
+@SLOW
+@given(edge_points, edge_points, st.sampled_from([1.0, 50.0, 500.0, 3000.0, 15000.0]))
+def test_range_join_matches_brute_force(spark, ping_pts, site_pts, radius):
+    """The cube join finds exactly the pairs within the radius, poles and
+    the antimeridian included."""
+    from nearfield.operators import grid
+    pdf = pd.DataFrame([(i, a, b) for i, (a, b) in enumerate(ping_pts)], columns=["pid", "lat", "lng"])
+    sdf = pd.DataFrame([(f"S{i}", f"S{i}", a, b) for i, (a, b) in enumerate(site_pts)],
+                       columns=["ident", "site_id", "site_lat", "site_lng"])
+    pings = spark.createDataFrame(pdf, "pid long, lat double, lng double")
+    sites = spark.createDataFrame(sdf, "ident string, site_id string, site_lat double, site_lng double")
+    got = {(r.pid, r.ident) for r in grid.pairs_within(pings, sites, radius).collect()}
+    want, unsure = set(), set()
+    for p in pdf.itertuples():
+        d = kernel.haversine(np.full(len(sdf), p.lat), np.full(len(sdf), p.lng),
+                             sdf["site_lat"].to_numpy(), sdf["site_lng"].to_numpy())
+        for ident, dist in zip(sdf["ident"], d):
+            if abs(dist - radius) <= 1e-9 * radius:
+                unsure.add((p.pid, ident))
+            elif dist <= radius:
+                want.add((p.pid, ident))
+    assert got - unsure == want
