@@ -58,10 +58,11 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def spread(df, spark: SparkSession | None = None):
-    """Round-robin a DataFrame that arrives in fewer partitions than the
-    cluster has cores (for example one large Parquet row group), so the
-    CPU-heavy steps after it run in parallel.  Inputs that are already
-    split are returned unchanged, so at scale this adds no shuffle."""
+    """Round-robin a DataFrame that arrives in a small fraction of the
+    cluster's cores (at most a quarter; for example one large Parquet row
+    group), so the CPU-heavy steps after it run in parallel.  Inputs that
+    already keep a good share of the cores busy are returned unchanged, so
+    large inputs are never reshuffled just to gain parallelism."""
     if df.isStreaming:
         return df
     spark = spark or df.sparkSession
@@ -71,4 +72,4 @@ def spread(df, spark: SparkSession | None = None):
     except Exception:
         # Sessions without RDD access (Spark Connect) leave the input as is.
         return df
-    return df.repartition(want) if have < want else df
+    return df.repartition(want) if have * 4 <= want else df
