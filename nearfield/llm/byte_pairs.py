@@ -2,7 +2,8 @@
 
 A text is split into pieces by a pattern, and each distinct piece is encoded
 once: its bytes are folded by repeatedly merging the adjacent pair of lowest
-rank.  A worker remembers encoded pieces, so the cost follows the number of
+rank.  All new pieces of some texts are folded together, one merge of each at
+a time, and a worker remembers them, so the cost follows the number of
 distinct pieces, not of words.  Decoding concatenates the tokens' bytes.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +25,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Bytes from which a piece is folded on its own.
+LONG = 64
+#: Texts are encoded together until they have this many characters.
+SLICE_CHARS = 1 << 20
 
 
 def fold_merges(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -63,17 +69,68 @@ class Codec(dict):
         lengths[list(tokens)] = [len(t) for t in tokens.values()]
         self.lengths, self.starts = lengths, np.cumsum(lengths) - lengths
         self.bytes = np.frombuffer(b"".join(tokens.values()), dtype=np.uint8)
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(fold_merges(piece.encode(), self.ranks), dtype="<u4").tobytes()
-        if len(self) >= REMEMBERED:
+        self.of_byte = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int64)
+        # Every way to make a token of two others, as one sorted number for the pair.
+        pairs = sorted((self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank) for rank, t in tokens.items()
+                       for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks)
+        self.pairs, self.merged = np.array(pairs, dtype=np.int64).reshape(-1, 2).T.copy()
+
+    def fold_together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces, one after another, and the pieces' ``n + 1`` bounds."""
+        ids = self.of_byte[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+        owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        none = np.int64(1) << 62
+        done = []
+        while len(ids):
+            keys = ids[:-1] << 32 | ids[1:]
+            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+            mergeable = (self.pairs[at] == keys) & (owner[:-1] == owner[1:])
+            # The lowest rank of each piece, and of equal ranks the leftmost.
+            order = np.full(len(ids), none)
+            order[:-1][mergeable] = self.merged[at[mergeable]] << 32 | np.flatnonzero(mergeable)
+            first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+            best = np.minimum.reduceat(order, first)
+            going = best < none
+            left = best[going] & 0xFFFFFFFF
+            ids[left] = best[going] >> 32
+            keep = np.repeat(going, np.diff(np.append(first, len(ids))))
+            done.append((owner[~keep], ids[~keep]))
+            keep[left + 1] = False
+            owner, ids = owner[keep], ids[keep]
+        owner, ids = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        return ids[order], np.searchsorted(owner[order], np.arange(len(pieces) + 1))
+
+    def remember(self, pieces: set[str]) -> None:
+        """Make sure that these pieces are known."""
+        if len(self) + len(pieces) > REMEMBERED:
             self.clear()
-        self[piece] = packed
-        return packed
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's packed token ids; none for a null text."""
-        return b"".join(map(self.__getitem__, self.split(text))) if text else b""
+        new = [p for p in pieces if p not in self]
+        coded = [p.encode() for p in new]
+        for p, c in zip(new, coded):
+            if len(c) >= LONG:
+                self[p] = np.array(fold_merges(c, self.ranks), dtype="<u4").tobytes()
+        short = [(p, c) for p, c in zip(new, coded) if len(c) < LONG]
+        if short:
+            ids, bounds = self.fold_together([c for _, c in short])
+            packed, bounds = ids.astype("<u4").tobytes(), (4 * bounds).tolist()
+            self.update((p, packed[a:b]) for (p, _), a, b in zip(short, bounds, bounds[1:]))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Each text's packed token ids; none for a null text."""
+        some, chars = [], 0
+        for text in texts:
+            some.append(self.split(text or ""))
+            chars += len(text or "")
+            if chars >= SLICE_CHARS:
+                yield from self._join(some)
+                some, chars = [], 0
+        yield from self._join(some)
+
+    def _join(self, texts: list[list[str]]) -> Iterator[bytes]:
+        self.remember(set().union(*texts))
+        for pieces in texts:
+            yield b"".join(map(self.__getitem__, pieces))
 
     def decode(self, packed: bytes) -> np.ndarray:
         """The bytes that packed token ids stand for."""
@@ -111,8 +168,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", to: str = "t
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        own = codec(shared.value, pattern)
-        return _binary([own.encode(t.as_py()) for t in texts])
+        return _binary(list(codec(shared.value, pattern).encode(t.as_py() for t in texts)))
 
     return docs.withColumn(to, encode(F.col(text)))
 

@@ -76,9 +76,8 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         start = stop
 
 
-def hash_words(column: pa.Array, separators: bytes = WHITE_SPACE, fold: bool = False) -> Words:
-    """Split and hash the texts of a column slice; ``fold`` lower-cases A-Z first."""
-    global _POWERS, _INVERSES
+def find_words(column: pa.Array, separators: bytes = WHITE_SPACE, fold: bool = False) -> Words:
+    """Split the texts of a column slice, without hashes; ``fold`` lower-cases A-Z first."""
     data, offsets = text_bytes(column)
     if fold:
         table = np.arange(256, dtype=np.uint8)
@@ -90,18 +89,25 @@ def hash_words(column: pa.Array, separators: bytes = WHITE_SPACE, fold: bool = F
     # A word starts where it follows a separator or where its text begins.
     first = np.zeros(len(data) + 1, dtype=bool)
     first[offsets] = True
-    begin = inside.copy()
+    begin, end = inside.copy(), inside.copy()
     begin[1:] &= ~inside[:-1] | first[1:-1]
-    end = inside.copy()
     end[:-1] &= ~inside[1:] | first[1:-1]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
+    return Words(np.zeros(0, np.uint64), np.searchsorted(starts, offsets), starts, ends, data)
+
+
+def hash_words(column: pa.Array, separators: bytes = WHITE_SPACE, fold: bool = False) -> Words:
+    """Split and hash the texts of a column slice; ``fold`` lower-cases A-Z first."""
+    global _POWERS, _INVERSES
+    words = find_words(column, separators, fold)
+    _, _, starts, ends, data = words
     if len(data) >= len(_POWERS):
         _POWERS = _powers(_MULTIPLIER, 2 * len(data))
         _INVERSES = _powers(pow(_MULTIPLIER, -1, 1 << 64), 2 * len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _POWERS[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _INVERSES[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return words._replace(hashes=hashes)
 
 
 def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
