@@ -47,7 +47,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, which decode to its exact text."""
     ranks = byte_pairs.read_ranks()
-    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
+    coded = byte_pairs.encode_and_decode(docs, ranks)
     whole = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         "token_ids", whole.alias("decodes"))

@@ -12,8 +12,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,17 @@ from pyspark.sql import functions as F
 
 #: The split pattern that belongs to the rank files: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same pattern for texts of ASCII and Latin-1 letters only, with the classes spelled
+# out, which the standard library searches twice as fast.
+_LATIN, _WHITE = "A-Za-zÀ-ÖØ-öø-ÿ", r"\t-\r "
+_LATIN_PATTERN = (rf" ?[{_LATIN}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^{_WHITE}0-9{_LATIN}]+"
+                  rf"|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Bytes from which a piece is folded on its own.
 LONG = 64
 #: Texts are encoded together until they have this many characters.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 19
 
 
 def fold_merges(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -63,7 +68,9 @@ class Codec(dict):
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
-        self.split = regex.compile(pattern).findall
+        self.split_any = regex.compile(pattern).findall
+        self.split_latin = re.compile(_LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else self.split_any
+        self.beyond_latin = re.compile(f"[^\x00-\x7f{_LATIN}]").search
         tokens = dict(sorted((rank, token) for token, rank in self.ranks.items()))
         lengths = np.zeros(max(tokens) + 1, dtype=np.int64)
         lengths[list(tokens)] = [len(t) for t in tokens.values()]
@@ -116,6 +123,9 @@ class Codec(dict):
             packed, bounds = ids.astype("<u4").tobytes(), (4 * bounds).tolist()
             self.update((p, packed[a:b]) for (p, _), a, b in zip(short, bounds, bounds[1:]))
 
+    def split(self, text: str) -> list[str]:
+        return self.split_any(text) if self.beyond_latin(text) else self.split_latin(text)
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's packed token ids; none for a null text."""
         some, chars = [], 0
@@ -140,11 +150,6 @@ class Codec(dict):
         return self.bytes[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
 
 
-@lru_cache(maxsize=2)
-def codec(rank_file: bytes, pattern: str) -> Codec:
-    return Codec(rank_file, pattern)
-
-
 def _binary(parts: list[bytes]) -> pa.Array:
     return pa.array(parts, pa.binary())
 
@@ -167,8 +172,10 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", to: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _binary(list(codec(shared.value, pattern).encode(t.as_py() for t in texts)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Codec(shared.value, pattern)
+        for texts in batches:
+            yield _binary(list(own.encode(t.as_py() for t in texts)))
 
     return docs.withColumn(to, encode(F.col(text)))
 
@@ -179,8 +186,27 @@ def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "token_ids", to: str =
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
-    def decode(column: pa.Array) -> pa.Array:
-        own = codec(shared.value, SPLIT_PATTERN)
-        return _binary([own.decode(x.as_py() or b"").tobytes() for x in column])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Codec(shared.value)
+        for column in batches:
+            yield _binary([own.decode(x.as_py() or b"").tobytes() for x in column])
 
     return docs.withColumn(to, decode(F.col(ids)))
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """Add both columns, as :func:`encode_texts` and then :func:`decode_ids` would, in one
+    pass.  (Spark runs the first function twice if the second is put on top of it.)"""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Codec(shared.value)  # one a task, so that its memory is free again afterwards
+        for texts in batches:
+            packed = _binary(list(own.encode(t.as_py() for t in texts)))
+            yield pa.StructArray.from_arrays([packed, _binary([own.decode(x.as_py()).tobytes() for x in packed])],
+                                             ["ids", "decoded"])
+
+    return (docs.withColumn("_both", both(F.col(text)))
+            .withColumns({ids: F.col("_both.ids"), decoded: F.col("_both.decoded")}).drop("_both"))

@@ -22,19 +22,19 @@ DIMENSIONS = 512
 #: What a text without letters, or a null text, is called.
 UNDETERMINED = "und"
 #: Letter runs that a worker keeps vectors for before it starts afresh.
-REMEMBERED = 100_000
+REMEMBERED = 30_000
 _BITS = np.uint64(21)  # a code point fits into 21 bits
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For each code point itself if it is a letter, else 0 (a word boundary)."""
-    return np.array([c if chr(c).isalpha() else 0 for c in range(0x110000)], dtype=np.uint64)
+    return np.fromiter((c if chr(c).isalpha() else 0 for c in range(0x110000)), dtype=np.uint32, count=0x110000)
 
 
 def letter_runs(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Packed runs of three letters (a boundary counts as one letter) and their numbers."""
-    codes = _letters()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype="<u4")]
+    codes = _letters()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype="<u4")].astype(np.uint64)
     codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
     if len(codes) < 3:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -50,8 +50,9 @@ class Profiles:
         self.clear()
 
     def clear(self) -> None:
-        self.keys = np.zeros(0, dtype=np.uint64)
-        self.vectors = np.zeros((0, self.dimensions), dtype=np.float32)
+        self.keys = np.zeros(0, dtype=np.uint64)  # in ascending order
+        self.places = np.zeros(0, dtype=np.int64)  # of their vectors
+        self.vectors = np.zeros((1024, self.dimensions), dtype=np.float32)
 
     def letter(self, code: int) -> np.ndarray:
         if code not in self.letters:
@@ -74,13 +75,16 @@ class Profiles:
                 self.clear()
                 known[:] = False
             new = runs[~known]
-            keys = np.concatenate([self.keys, new])
-            order = np.argsort(keys)
-            made = np.stack([self.bind(int(run)) for run in new])
-            self.vectors = np.concatenate([self.vectors, made])[order]
-            self.keys = keys[order]
+            places = len(self.keys) + np.arange(len(new))
+            while places[-1] >= len(self.vectors):
+                self.vectors = np.concatenate([self.vectors, np.zeros_like(self.vectors)])
+            for place, run in zip(places.tolist(), new.tolist()):
+                self.vectors[place] = self.bind(run)
+            before = np.searchsorted(self.keys, new)
+            self.keys = np.insert(self.keys, before, new)
+            self.places = np.insert(self.places, before, places)
             at = np.searchsorted(self.keys, runs)
-        return at
+        return self.places[at]
 
     def bundle(self, text: str | None) -> np.ndarray | None:
         """The text's vector at length 1, or null if it has no letter."""
@@ -93,11 +97,6 @@ class Profiles:
         return total / length if length else total
 
 
-@lru_cache(maxsize=2)
-def profiles(dimensions: int) -> Profiles:
-    return Profiles(dimensions)
-
-
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
     """Each language's vector: the sum over all its labelled texts, at length 1.
@@ -107,7 +106,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     vectors (one per language) are the model that the driver keeps.
     """
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, sums = profiles(dimensions), {}
+        own, sums = Profiles(dimensions), {}
         for batch in batches:
             for t, name in zip(batch.column(0), batch.column(1).to_pylist()):
                 if (vector := own.bundle(t.as_py())) is not None:
@@ -138,15 +137,17 @@ def predict_languages(docs: DataFrame, languages: dict[str, np.ndarray], text: s
     vectors = np.stack([languages[n] for n in names]) if names else np.zeros((0, dimensions))
 
     @F.arrow_udf("struct<lang:string,score:double>")
-    def predict(texts: pa.Array) -> pa.Array:
-        own, langs, scores = profiles(dimensions), [], []
-        for t in texts:
-            vector = own.bundle(t.as_py()) if names else None
-            cosines = vectors @ vector if vector is not None else np.zeros(1)
-            best = int(np.argmax(cosines))
-            langs.append(names[best] if vector is not None else UNDETERMINED)
-            scores.append(min(1.0, max(0.0, float(cosines[best]))))
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                          ["lang", "score"])
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Profiles(dimensions)  # one a task, so that its memory is free again afterwards
+        for texts in batches:
+            langs, scores = [], []
+            for t in texts:
+                vector = own.bundle(t.as_py()) if names else None
+                cosines = vectors @ vector if vector is not None else np.zeros(1)
+                best = int(np.argmax(cosines))
+                langs.append(names[best] if vector is not None else UNDETERMINED)
+                scores.append(min(1.0, max(0.0, float(cosines[best]))))
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                                             ["lang", "score"])
 
     return docs.withColumn(to, predict(F.col(text)))

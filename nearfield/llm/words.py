@@ -3,8 +3,8 @@
 A *word* is a maximal run of bytes outside a separator set.  Every separator
 is an ASCII byte, so splitting the UTF-8 bytes splits the text in the same
 places.  Words become 64-bit hashes in a handful of NumPy passes; nothing
-here loops over words or rows, and texts are taken in slices of a few
-megabytes so that a batch of very long texts needs no more memory than one
+here loops over words or rows, and texts are taken in slices of a quarter of a
+megabyte so that a batch of very long texts needs no more memory than one
 long text does.
 """
 
@@ -22,7 +22,7 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 #: Text bytes hashed at a time.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUES = np.random.default_rng(20260302).integers(1, 1 << 63, 256, dtype=np.uint64)

@@ -33,6 +33,8 @@ def test_odd_texts_match_and_come_back(spark, ranks, other):
     pick = random.Random(7)
     made = ["".join(pick.choice("ab c'sdt\n\t 12é中\u2028\u00a0\u3000\x1c!?-ß𝒳\u0301") for _ in range(pick.randint(0, 80)))
             for _ in range(400)]
+    made += ["".join(pick.choice("ab c'srevltdm\n\t 12éß\x0b\x1c\x1f\x7f!?-×÷") for _ in range(pick.randint(0, 80)))
+             for _ in range(400)]
     docs = documents(spark, [*ODD_TEXTS, *made, "x" * 5000, "ab" * 3000, "<|endoftext|>"], "token_ids decoded")
     rows = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks).collect()
     assert len(rows) == docs.count()
@@ -41,7 +43,7 @@ def test_odd_texts_match_and_come_back(spark, ranks, other):
 
 def test_corpus_matches(spark, sf001, ranks, other):
     docs = jobs.table(spark, sf001, "documents").select("text")
-    check(byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks).collect(), other)
+    check(byte_pairs.encode_and_decode(docs, ranks).collect(), other)
 
 
 def test_empty_table(spark, ranks):
