@@ -36,10 +36,10 @@ def audit_matches(claims: DataFrame, pings: DataFrame, sites: DataFrame,
     The expected matches come from the grid strategy, which shares no code
     path with the default broadcast search.  One row per (user, site) in the
     claims or the expected set of a chosen user: ``user_id,
-    claimed_site_id, expected_site_id, ok``.
+    claimed_site_id, expected_site_id, ok``.  With no chosen user there is no row.
     """
     chosen = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    mine = allow_users(pings, chosen)
+    mine = pings.join(chosen, "user_id", "left_semi").select(*pings.columns)
     expected = nearest.nearest_site_per_user(mine, sites, ties="all", strategy="grid").select(
         "user_id", F.col("site_id").alias("expected_site_id")).distinct()
     claimed = claims.join(chosen, "user_id", "left_semi").select(

@@ -81,8 +81,10 @@ class SiteTable:
         stamp = site_file_stamp(self.spark, self.site_file)
         if stamp == self.stamp:
             return False
+        # Load first: if the new file can't be read, the old table stays in use.
+        table = nearest.BroadcastSites(load_sites(self.spark, self.site_file))
         self.release()
-        self.stamp, self.table = stamp, nearest.BroadcastSites(load_sites(self.spark, self.site_file))
+        self.stamp, self.table = stamp, table
         return True
 
     def release(self) -> None:
@@ -161,10 +163,11 @@ def start_service(spark: SparkSession, settings: ServiceSettings) -> Service:
             log.info("batch_id=%s site table re-read", batch_id)
         batch = batch.persist()
         try:
-            record_progress(batch, progress, batch_id)
-            log.info("batch_id=%s logged", batch_id)
             messages = reports.encode_matches(match_batch(batch, sites.table))
             settings.sink.publish(messages, batch_id)
+            # Only what has been published counts as done.
+            record_progress(batch, progress, batch_id)
+            log.info("batch_id=%s published", batch_id)
         finally:
             batch.unpersist()
 

@@ -190,3 +190,13 @@ def test_kafka_starting_offsets_json():
     from nearfield.streaming.sources import _kafka_offsets
     assert _kafka_offsets("t", "earliest") == "earliest"
     assert json.loads(_kafka_offsets("t", {0: 5, 3: 10})) == {"t": {"0": 5, "3": 10}}
+
+
+def test_audit_of_no_users_has_no_rows(spark):
+    from nearfield.operators.audit import audit_matches
+
+    pings = spark.createDataFrame([(0, 0, "u", 0.0, 1.0)],
+                                  "partition int, offset long, user_id string, lat double, lng double")
+    sites = spark.createDataFrame([("A", "A", 0.0, 0.0)], "ident string, site_id string, site_lat double, site_lng double")
+    claims = spark.createDataFrame([("u", "B")], "user_id string, site_id string")
+    assert audit_matches(claims, pings, sites, claims.select("user_id").limit(0)).count() == 0
