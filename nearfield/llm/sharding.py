@@ -93,8 +93,9 @@ def shard_documents(docs: DataFrame, shards: int, bins: int = BINS) -> DataFrame
     # A slot is the rows in earlier parts of the shard plus the place within the part.
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first = rows.groupBy("shard", "part").count().select(
-        "shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+        F.col("shard").alias("_shard"), F.col("part").alias("_part"),
+        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
     within = Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32")
     return (rows.withColumn("place", F.row_number().over(within) - 1)
-            .join(first, ["shard", "part"])
+            .join(first, F.col("shard").eqNullSafe(F.col("_shard")) & F.col("part").eqNullSafe(F.col("_part")))
             .select("doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("slot")))
