@@ -1,115 +1,149 @@
 """Scoring texts by the difference of two language models' losses.
 
 A target model learns from chosen texts and a background model from the whole
-corpus.  Both are word-pair models of the same form over one vocabulary: words
-and pairs are hashed to a fixed number of classes, so the models stay small
-enough for every worker while their counts cover all texts.  A text whose loss
-under the target model is lower than under the background model resembles the
-chosen texts.
+corpus.  Both are word-pair models of the same form over one vocabulary, that
+of the corpus.  A text whose loss under the target model is lower than under
+the background model resembles the chosen texts.
+
+The models are counts of every word and word pair of the corpus, so they grow
+with it and never fit one machine.  Texts are dealt to blocks of bounded size.
+Each block counts its own words and pairs, Spark adds the counts up by word and
+pair, and each block gets back the totals of those that it holds.
+
+A text is scored by what the models learned from all other texts: its own words
+and pairs are taken off the counts first.  Otherwise the background model, which
+learns from every text, would know each text that the target model doesn't.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearfield.llm.words import chain, hash_words, slices
 
-#: Classes of words and of word pairs.
-WORD_CLASSES, PAIR_CLASSES = 1 << 16, 1 << 18
+#: Text of one block, in bytes; a longer text is a block of its own size.
+BLOCK_BYTES = 1 << 24
 #: Weight of the single-word estimate in a pair's probability, in pairs.
-SMOOTHING = 8.0
-_BEFORE = np.uint64(0x5BD1E995)  # stands before a text's first word
-
-
-def word_classes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of each word, of the word before it and of the pair; and the texts' bounds."""
-    words = hash_words(texts, fold=True)
-    before = np.concatenate([words.hashes[:0], np.roll(words.hashes, 1)])
-    before[words.bounds[:-1][np.diff(words.bounds) > 0]] = _BEFORE
-    one = lambda h: (h % np.uint64(WORD_CLASSES)).astype(np.int64)
-    pair = (chain(before, words.hashes) % np.uint64(PAIR_CLASSES)).astype(np.int64)
-    return one(words.hashes), one(before), pair, words.bounds
-
-
-class Model(NamedTuple):
-    """Counts of a corpus by class; ``before`` counts words as the first of a pair."""
-
-    words: np.ndarray
-    before: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Natural-log loss of each word after the word before it."""
-        alone = (self.words[word] + 1) / (self.words.sum() + WORD_CLASSES)
-        # A pair can't be more frequent than its words, but its class may hold other pairs.
-        together = np.minimum(self.pairs[pair], np.minimum(self.words[word], self.before[before]))
-        return -np.log((together + SMOOTHING * alone) / (self.before[before] + SMOOTHING))
-
-
-def learn_models(docs: DataFrame, is_target: str, text: str = "text") -> tuple[Model, Model]:
-    """Target and background model; boolean column ``is_target`` marks the chosen texts.
-
-    Every text counts towards the background.  Null texts teach nothing, a
-    null mark means no, and with no chosen text the target model is uniform.
-    Workers count what they read before anything is shuffled.
-    """
-    edges = np.cumsum([0, WORD_CLASSES, WORD_CLASSES, PAIR_CLASSES])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, edges[-1]), dtype=np.int64)
-        for batch in batches:
-            for start, stop in slices(batch.column(0)):
-                word, before, pair, bounds = word_classes(batch.column(0).slice(start, stop - start))
-                chosen = np.repeat(batch.column(1).slice(start, stop - start).to_numpy(zero_copy_only=False)
-                                   .astype(bool), np.diff(bounds))
-                for base, classes in zip(edges, (word, before, pair)):
-                    n = int(edges[np.searchsorted(edges, base, side="right")] - base)
-                    sums[0, base : base + n] += np.bincount(classes[chosen], minlength=n)
-                    sums[1, base : base + n] += np.bincount(classes, minlength=n)
-        at = np.flatnonzero(sums[1])
-        for some in np.array_split(at, 1 + len(at) // 50_000):
-            yield pa.record_batch({"at": some.astype(np.int32), "target": sums[0, some], "background": sums[1, some]})
-
-    rows = (docs.select(F.col(text), F.coalesce(F.col(is_target), F.lit(False)).alias("chosen"))
-            .mapInArrow(count, "at int, target long, background long")
-            .groupBy("at").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow())
-    out = []
-    for name in ("target", "background"):
-        sums = np.zeros(edges[-1])
-        sums[rows["at"].to_numpy()] = rows[name].to_numpy()
-        out.append(Model(*np.split(sums, edges[1:-1])))
-    return out[0], out[1]
-
-
-def score_texts(docs: DataFrame, target: Model, background: Model, text: str = "text",
+PAIR_SMOOTHING = 8.0
+#: Weight of the corpus's word frequencies in the target model's, in words.
+WORD_SMOOTHING = 1000.0
+#: Stands for any word; its count is the number of words.
+ANY_WORD = 0
+SCORES = "struct<n_words:bigint,target_loss:double,background_loss:double,difference:double>"
+
+
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """By slices of the texts: words, pairs of a word and the one before it (as 64-bit
+    hashes), whether a word has one before it, and the texts' bounds in words."""
+    for start, stop in slices(texts):
+        words = hash_words(texts.slice(start, stop - start), fold=True)
+        follows = np.ones(len(words.hashes), dtype=bool)
+        follows[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
+        pairs = chain(np.roll(words.hashes, 1), words.hashes)
+        yield words.hashes.view(np.int64), pairs.view(np.int64), follows, words.bounds
+
+
+def _one_array(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+
+
+def _chosen(texts: pa.Table, keys: pa.ChunkedArray) -> np.ndarray:
+    return pc.is_in(texts["id"], value_set=_one_array(keys), skip_nulls=True).to_numpy()
+
+
+def _repeats(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often the text of each word or pair holds it."""
+    order = np.lexsort((grams, text))
+    new = np.ones(len(grams), dtype=bool)
+    new[1:] = (np.diff(grams[order]) != 0) | (np.diff(text[order]) != 0)
+    sizes = np.diff(np.append(np.flatnonzero(new), len(grams)))
+    out = np.empty(len(grams), dtype=np.int64)
+    out[order] = np.repeat(sizes, sizes)
+    return out
+
+
+def _count(texts: pa.Table, targets: pa.Table) -> pa.Table:
+    """How often each word and pair occurs in a block, and in its target texts."""
+    chosen = _chosen(texts, targets["id"])
+    grams, marks, at = [np.zeros(0, np.int64)], [np.zeros(0, bool)], 0
+    for words, pairs, follows, bounds in _grams(_one_array(texts["text"])):
+        mark = np.repeat(chosen[at : at + len(bounds) - 1], np.diff(bounds))
+        grams += [words, pairs[follows]]
+        marks += [mark, mark[follows]]
+        at += len(bounds) - 1
+    n_words, n_chosen = sum(map(len, grams[1::2])), sum(int(m.sum()) for m in marks[1::2])
+    found, places = np.unique(np.concatenate(grams), return_inverse=True)
+    corpus = np.bincount(places, minlength=len(found))
+    target = np.bincount(places[np.concatenate(marks)], minlength=len(found))
+    block = (texts if len(texts) else targets)["block"][0].as_py()
+    return pa.table({"gram": np.append(found, ANY_WORD), "block": np.full(len(found) + 1, block, np.int64),
+                     "target": np.append(target, n_chosen), "corpus": np.append(corpus, n_words)})
+
+
+def _score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+    """Scores of a block's texts.  ``totals`` holds the counts of its words and
+    pairs, and in rows without these the keys of its target texts."""
+    is_key = totals["gram"].is_null()
+    chosen = _chosen(texts, totals.filter(is_key)["id"])
+    totals = totals.filter(pc.invert(is_key)).sort_by("gram")
+    grams, target, corpus = (totals[name].to_numpy() for name in ("gram", "target", "corpus"))
+    parts, at = [pa.array([], _SCORES_TYPE)], 0
+    for words, pairs, follows, bounds in _grams(_one_array(texts["text"])):
+        n = np.diff(bounds)
+        text = np.repeat(np.arange(len(n)), n)
+        word, pair, every = (np.searchsorted(grams, x) for x in (words, pairs[follows], ANY_WORD))
+        own_words, own_pairs = _repeats(words, text), _repeats(pairs[follows], text[follows])
+        common = corpus[word] / max(corpus[every], 1)
+        means = []
+        for counts, learned in ((target, chosen[at : at + len(n)]), (corpus, np.ones(len(n), dtype=bool))):
+            own = learned[text]
+            seen = counts[word] - own * own_words
+            chance = (seen + WORD_SMOOTHING * common) / (counts[every] - own * n[text] + WORD_SMOOTHING)
+            together, before = counts[pair] - own[follows] * own_pairs, np.roll(seen, 1)[follows]
+            chance[follows] = (together + PAIR_SMOOTHING * chance[follows]) / (before + PAIR_SMOOTHING)
+            sums = np.concatenate([[0], np.cumsum(-np.log(chance))])
+            means.append((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(n, 1))
+        losses = [pa.array(x, pa.float64(), mask=n == 0) for x in (*means, means[0] - means[1])]
+        parts.append(pa.StructArray.from_arrays([pa.array(n, pa.int64()), *losses], fields=list(_SCORES_TYPE)))
+        at += len(n)
+    return pa.table({"id": texts["id"], "scores": pa.concat_arrays(parts)})
+
+
+_SCORES_TYPE = pa.struct([("n_words", pa.int64()), ("target_loss", pa.float64()),
+                          ("background_loss", pa.float64()), ("difference", pa.float64())])
+
+
+def score_texts(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text",
                 to: str = "scores") -> DataFrame:
-    """Add struct column ``to``: ``n_words``, ``target_loss``, ``background_loss`` (both
-    per word) and ``difference``, the first less the second.
-
-    The lower the difference, the more a text resembles the target texts.  A
-    text without words, or null, has no losses (null).
+    """Score every text of ``docs``; ``targets`` holds the keys of the chosen texts.
+
+    Returns ``key`` and struct column ``to`` for each row: ``n_words``,
+    ``target_loss``, ``background_loss`` (natural logs, per word) and
+    ``difference``, the first less the second.  The lower the difference, the
+    more a text resembles the target texts.
+
+    A text without words, or null, has no losses (null).  Keys are meant to be
+    unique: rows that repeat one are each scored, and all chosen if the key is.
+    Null keys are never chosen; keys in ``targets`` that are unknown, null or
+    repeated change nothing.  Without any chosen text the target model knows the
+    corpus's word frequencies alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(target), tuple(background)))
-
-    @F.arrow_udf("struct<n_words:bigint,target_loss:double,background_loss:double,difference:double>")
-    def score(texts: pa.Array) -> pa.Array:
-        models, parts = [Model(*m) for m in shared.value], []
-        for start, stop in slices(texts):
-            word, before, pair, bounds = word_classes(texts.slice(start, stop - start))
-            n = np.diff(bounds)
-            means = []
-            for model in models:
-                sums = np.concatenate([[0], np.cumsum(model.losses(word, before, pair))])
-                means.append((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(n, 1))
-            arrays = [pa.array(x, pa.float64(), mask=n == 0) for x in (*means, means[0] - means[1])]
-            parts.append(pa.StructArray.from_arrays([pa.array(n, pa.int64()), *arrays],
-                                                    ["n_words", "target_loss", "background_loss", "difference"]))
-        return pa.concat_arrays(parts)
-
-    return docs.withColumn(to, score(F.col(text)))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    block = F.pmod(F.xxhash64("id"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).select(block, "*").groupBy("block")
+    chosen = targets.select(F.col(key).alias("id")).select(block, "id")
+    counts = texts.cogroup(chosen.groupBy("block")).applyInArrow(_count, "gram long, block long, target long, corpus long")
+    # A block sends each word or pair once, however often it occurs there.
+    everywhere = Window.partitionBy("gram")
+    totals = counts.select("block", "gram", F.sum("target").over(everywhere).alias("target"),
+                           F.sum("corpus").over(everywhere).alias("corpus"))
+    known = totals.unionByName(chosen, allowMissingColumns=True)
+    id_type = docs.schema[key].dataType.simpleString()
+    scored = texts.cogroup(known.groupBy("block")).applyInArrow(_score, f"id {id_type}, scores {SCORES}")
+    return scored.select(F.col("id").alias(key), F.col("scores").alias(to))

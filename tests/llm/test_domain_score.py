@@ -1,18 +1,57 @@
-"""Language-model scores: separation on held-out texts, and odd rows."""
+"""Language-model scores: brute force, separation on held-out texts, and odd rows."""
 
+import math
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from nearfield.llm import domain_score, jobs
 from odd_rows import ODD_TEXTS, documents
 
 
+def brute_force(texts, chosen):
+    """Losses per word of each text under the target and the background model,
+    both learned from the other texts."""
+    split = [t.lower().split() for t in texts]
+    corpus, out = Counter(w for d in split for w in d), []
+    for at, doc in enumerate(split):
+        means = []
+        for learned in (chosen, range(len(split))):
+            others = [split[i] for i in learned if i != at]
+            words, pairs = Counter(w for d in others for w in d), Counter(p for d in others for p in zip(d, d[1:]))
+            loss = 0.0
+            for i, w in enumerate(doc):
+                p = (words[w] + domain_score.WORD_SMOOTHING * corpus[w] / corpus.total()) / (
+                    words.total() + domain_score.WORD_SMOOTHING)
+                if i:
+                    p = (pairs[doc[i - 1], w] + domain_score.PAIR_SMOOTHING * p) / (
+                        words[doc[i - 1]] + domain_score.PAIR_SMOOTHING)
+                loss -= math.log(p)
+            means.append(loss / len(doc))
+        out.append(means)
+    return out
+
+
+def test_losses_equal_brute_force_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(domain_score, "BLOCK_BYTES", 40)
+    texts = ["a b a b c", "A b d", "c", "d d d a b", "e f a", "b a b a b a", "a b a b c"]
+    chosen = spark.createDataFrame([(0,), (3,), (3,), (99,), (None,)], "doc_id long")
+    rows = domain_score.score_texts(documents(spark, texts, "id block gram"), chosen).orderBy("doc_id").collect()
+    for row, (target, background) in zip(rows, brute_force(texts, {0, 3}), strict=True):
+        assert row["scores"]["target_loss"] == pytest.approx(target)
+        assert row["scores"]["background_loss"] == pytest.approx(background)
+        assert row["scores"]["difference"] == pytest.approx(target - background)
+
+
 def test_held_out_texts_of_the_target_score_lower(spark, sf001):
-    docs = jobs.table(spark, sf001, "documents").select("doc_id", "text", (F.col("lang") == "fr").alias("chosen"))
-    models = domain_score.learn_models(docs.where("doc_id % 2 = 0"), "chosen")
-    rows = domain_score.score_texts(docs.where("doc_id % 2 = 1"), *models).collect()
-    chosen, others = ([r["scores"]["difference"] for r in rows if r["chosen"] == mark] for mark in (True, False))
-    assert len(chosen) > 20
-    assert sum(a < b for a in chosen for b in others) >= 0.9 * len(chosen) * len(others)
+    docs = jobs.table(spark, sf001, "documents")
+    scores = domain_score.score_texts(docs, docs.where("lang = 'fr' and doc_id % 2 = 0"))
+    held_out = docs.where("doc_id % 2 = 1").select("doc_id", (F.col("lang") == "fr").alias("french"))
+    rows = scores.join(held_out, "doc_id").collect()
+    french, others = ([r["scores"]["difference"] for r in rows if r["french"] == mark] for mark in (True, False))
+    assert len(french) > 20
+    assert sum(a < b for a in french for b in others) >= 0.9 * len(french) * len(others)
 
 
 def test_every_document_is_scored(spark, sf001):
@@ -22,8 +61,10 @@ def test_every_document_is_scored(spark, sf001):
 
 
 def test_odd_texts(spark):
-    docs = documents(spark, ODD_TEXTS, "scores chosen").withColumn("chosen", F.lit(None).cast("boolean"))
-    rows = domain_score.score_texts(docs, *domain_score.learn_models(docs, "chosen")).orderBy("doc_id").collect()
+    nothing = spark.createDataFrame([], "doc_id long")
+    rows = domain_score.score_texts(documents(spark, ODD_TEXTS), nothing).orderBy("doc_id").collect()
     assert [r["scores"]["n_words"] for r in rows] == [len((t or "").split()) for t in ODD_TEXTS]
     assert [r["scores"]["difference"] is None for r in rows] == [not (t or "").split() for t in ODD_TEXTS]
-    assert domain_score.learn_models(documents(spark, []).withColumn("chosen", F.lit(True)), "chosen")[0].words.sum() == 0
+    repeated = documents(spark, [(None, "a b"), (None, "a b"), (1, "a"), (1, "b")])
+    assert domain_score.score_texts(repeated, repeated).count() == 4
+    assert domain_score.score_texts(documents(spark, []), nothing).count() == 0
