@@ -8,7 +8,7 @@ the background model resembles the chosen texts.
 The models are counts of every word and word pair of the corpus, so they grow
 with it and never fit one machine.  Texts are dealt to blocks of bounded size.
 Each block counts its own words and pairs, Spark adds the counts up by word and
-pair, and each block gets back the totals of those that it holds.
+pair, and each block gets back the totals of those that other blocks hold too.
 
 A text is scored by what the models learned from all other texts: its own words
 and pairs are taken off the counts first.  Otherwise the background model, which
@@ -33,20 +33,24 @@ BLOCK_BYTES = 1 << 24
 PAIR_SMOOTHING = 8.0
 #: Weight of the corpus's word frequencies in the target model's, in words.
 WORD_SMOOTHING = 1000.0
+#: Words and pairs are hashed to this many bits more than number them all, so that one
+#: in 4,096 at most shares its count with another, at any size of the corpus.
+SPARE_BITS = 12
 #: Stands for any word; its count is the number of words.
 ANY_WORD = 0
 SCORES = "struct<n_words:bigint,target_loss:double,background_loss:double,difference:double>"
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """By slices of the texts: words, pairs of a word and the one before it (as 64-bit
-    hashes), whether a word has one before it, and the texts' bounds in words."""
+def _grams(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """By slices of the texts: words, pairs of a word and the one before it (as hashes
+    above 0), whether a word has one before it, and the texts' bounds in words."""
+    short = lambda hashes: (hashes >> np.uint64(64 - bits)).astype(np.int64) + 1
     for start, stop in slices(texts):
         words = hash_words(texts.slice(start, stop - start), fold=True)
         follows = np.ones(len(words.hashes), dtype=bool)
         follows[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
         pairs = chain(np.roll(words.hashes, 1), words.hashes)
-        yield words.hashes.view(np.int64), pairs.view(np.int64), follows, words.bounds
+        yield short(words.hashes), short(pairs), follows, words.bounds
 
 
 def _one_array(column: pa.ChunkedArray) -> pa.Array:
@@ -68,11 +72,11 @@ def _repeats(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _count(texts: pa.Table, targets: pa.Table) -> pa.Table:
-    """How often each word and pair occurs in a block, and in its target texts."""
+def _count(texts: pa.Table, targets: pa.Table, bits: int) -> pa.Table:
+    """How often each word and pair occurs in a block, and in its target texts; sorted."""
     chosen = _chosen(texts, targets["id"])
     grams, marks, at = [np.zeros(0, np.int64)], [np.zeros(0, bool)], 0
-    for words, pairs, follows, bounds in _grams(_one_array(texts["text"])):
+    for words, pairs, follows, bounds in _grams(_one_array(texts["text"]), bits):
         mark = np.repeat(chosen[at : at + len(bounds) - 1], np.diff(bounds))
         grams += [words, pairs[follows]]
         marks += [mark, mark[follows]]
@@ -82,19 +86,23 @@ def _count(texts: pa.Table, targets: pa.Table) -> pa.Table:
     corpus = np.bincount(places, minlength=len(found))
     target = np.bincount(places[np.concatenate(marks)], minlength=len(found))
     block = (texts if len(texts) else targets)["block"][0].as_py()
-    return pa.table({"gram": np.append(found, ANY_WORD), "block": np.full(len(found) + 1, block, np.int64),
-                     "target": np.append(target, n_chosen), "corpus": np.append(corpus, n_words)})
-
-
-def _score(texts: pa.Table, totals: pa.Table) -> pa.Table:
-    """Scores of a block's texts.  ``totals`` holds the counts of its words and
-    pairs, and in rows without these the keys of its target texts."""
-    is_key = totals["gram"].is_null()
-    chosen = _chosen(texts, totals.filter(is_key)["id"])
-    totals = totals.filter(pc.invert(is_key)).sort_by("gram")
-    grams, target, corpus = (totals[name].to_numpy() for name in ("gram", "target", "corpus"))
+    return pa.table({"gram": np.insert(found, 0, ANY_WORD), "block": np.full(len(found) + 1, block, np.int64),
+                     "target": np.insert(target, 0, n_chosen), "corpus": np.insert(corpus, 0, n_words)})
+
+
+def _score(texts: pa.Table, known: pa.Table, bits: int) -> pa.Table:
+    """Scores of a block's texts.  ``known`` holds the corpus's counts of words and
+    pairs that other blocks hold too, and in rows without these the block's target keys."""
+    if not len(texts):
+        return pa.table({"id": texts["id"], "scores": pa.array([], _SCORES_TYPE)})
+    is_key = known["gram"].is_null()
+    targets, totals = known.filter(is_key), known.filter(pc.invert(is_key))
+    chosen, counted = _chosen(texts, targets["id"]), _count(texts, targets, bits)
+    grams, target, corpus = (counted[name].to_numpy().copy() for name in ("gram", "target", "corpus"))
+    shared = np.searchsorted(grams, totals["gram"].to_numpy())
+    target[shared], corpus[shared] = totals["target"].to_numpy(), totals["corpus"].to_numpy()
     parts, at = [pa.array([], _SCORES_TYPE)], 0
-    for words, pairs, follows, bounds in _grams(_one_array(texts["text"])):
+    for words, pairs, follows, bounds in _grams(_one_array(texts["text"]), bits):
         n = np.diff(bounds)
         text = np.repeat(np.arange(len(n)), n)
         word, pair, every = (np.searchsorted(grams, x) for x in (words, pairs[follows], ANY_WORD))
@@ -135,15 +143,19 @@ def score_texts(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text:
     corpus's word frequencies alone.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    bits = min(size.bit_length() + SPARE_BITS, 63)
     block = F.pmod(F.xxhash64("id"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).select(block, "*").groupBy("block")
     chosen = targets.select(F.col(key).alias("id")).select(block, "id")
-    counts = texts.cogroup(chosen.groupBy("block")).applyInArrow(_count, "gram long, block long, target long, corpus long")
+    counts = texts.cogroup(chosen.groupBy("block")).applyInArrow(
+        lambda docs, keys: _count(docs, keys, bits), "gram long, block long, target long, corpus long")
     # A block sends each word or pair once, however often it occurs there.
     everywhere = Window.partitionBy("gram")
     totals = counts.select("block", "gram", F.sum("target").over(everywhere).alias("target"),
-                           F.sum("corpus").over(everywhere).alias("corpus"))
+                           F.sum("corpus").over(everywhere).alias("corpus"),
+                           F.count("block").over(everywhere).alias("blocks")).where("blocks > 1").drop("blocks")
     known = totals.unionByName(chosen, allowMissingColumns=True)
     id_type = docs.schema[key].dataType.simpleString()
-    scored = texts.cogroup(known.groupBy("block")).applyInArrow(_score, f"id {id_type}, scores {SCORES}")
+    scored = texts.cogroup(known.groupBy("block")).applyInArrow(
+        lambda docs, counts: _score(docs, counts, bits), f"id {id_type}, scores {SCORES}")
     return scored.select(F.col("id").alias(key), F.col("scores").alias(to))
