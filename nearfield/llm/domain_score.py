@@ -72,47 +72,60 @@ def _repeats(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _count(texts: pa.Table, targets: pa.Table, bits: int) -> pa.Table:
-    """How often each word and pair occurs in a block, and in its target texts; sorted."""
-    chosen = _chosen(texts, targets["id"])
-    grams, marks, at = [np.zeros(0, np.int64)], [np.zeros(0, bool)], 0
+def _numbered(texts: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """A block's distinct words and pairs, sorted; the number of each that it holds in
+    order, by slices first words, then pairs; and each slice's ``follows`` and ``bounds``."""
+    grams, parts = [np.zeros(0, np.int64)], []
     for words, pairs, follows, bounds in _grams(_one_array(texts["text"]), bits):
-        mark = np.repeat(chosen[at : at + len(bounds) - 1], np.diff(bounds))
         grams += [words, pairs[follows]]
-        marks += [mark, mark[follows]]
-        at += len(bounds) - 1
-    n_words, n_chosen = sum(map(len, grams[1::2])), sum(int(m.sum()) for m in marks[1::2])
+        parts.append((follows, bounds))
     found, places = np.unique(np.concatenate(grams), return_inverse=True)
-    corpus = np.bincount(places, minlength=len(found))
+    return found, places, parts
+
+
+def _sums(found: np.ndarray, places: np.ndarray, parts: list, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts in the chosen texts and in all, of any word first, then of each word and pair."""
+    marks, at, n_words, n_chosen = [np.zeros(0, bool)], 0, 0, 0
+    for follows, bounds in parts:
+        mark = np.repeat(chosen[at : at + len(bounds) - 1], np.diff(bounds))
+        marks += [mark, mark[follows]]
+        at, n_words, n_chosen = at + len(bounds) - 1, n_words + len(mark), n_chosen + int(mark.sum())
     target = np.bincount(places[np.concatenate(marks)], minlength=len(found))
+    return np.insert(target, 0, n_chosen), np.insert(np.bincount(places, minlength=len(found)), 0, n_words)
+
+
+def _count(texts: pa.Table, targets: pa.Table, bits: int) -> pa.Table:
+    """How often each word and pair occurs in a block, and in its target texts."""
+    found, places, parts = _numbered(texts, bits)
+    target, corpus = _sums(found, places, parts, _chosen(texts, targets["id"]))
     block = (texts if len(texts) else targets)["block"][0].as_py()
     return pa.table({"gram": np.insert(found, 0, ANY_WORD), "block": np.full(len(found) + 1, block, np.int64),
-                     "target": np.insert(target, 0, n_chosen), "corpus": np.insert(corpus, 0, n_words)})
+                     "target": target, "corpus": corpus})
 
 
 def _score(texts: pa.Table, known: pa.Table, bits: int) -> pa.Table:
     """Scores of a block's texts.  ``known`` holds the corpus's counts of words and
     pairs that other blocks hold too, and in rows without these the block's target keys."""
-    if not len(texts):
-        return pa.table({"id": texts["id"], "scores": pa.array([], _SCORES_TYPE)})
     is_key = known["gram"].is_null()
-    targets, totals = known.filter(is_key), known.filter(pc.invert(is_key))
-    chosen, counted = _chosen(texts, targets["id"]), _count(texts, targets, bits)
-    grams, target, corpus = (counted[name].to_numpy().copy() for name in ("gram", "target", "corpus"))
-    shared = np.searchsorted(grams, totals["gram"].to_numpy())
+    chosen = _chosen(texts, known.filter(is_key)["id"])
+    found, places, slices_of = _numbered(texts, bits)
+    target, corpus = _sums(found, places, slices_of, chosen)
+    totals = known.filter(pc.invert(is_key)).sort_by("gram") if len(texts) else known.slice(0, 0)
+    shared = np.searchsorted(np.insert(found, 0, ANY_WORD), totals["gram"].to_numpy())
     target[shared], corpus[shared] = totals["target"].to_numpy(), totals["corpus"].to_numpy()
-    parts, at = [pa.array([], _SCORES_TYPE)], 0
-    for words, pairs, follows, bounds in _grams(_one_array(texts["text"]), bits):
+    parts, at, done = [pa.array([], _SCORES_TYPE)], 0, 0
+    for follows, bounds in slices_of:
         n = np.diff(bounds)
         text = np.repeat(np.arange(len(n)), n)
-        word, pair, every = (np.searchsorted(grams, x) for x in (words, pairs[follows], ANY_WORD))
-        own_words, own_pairs = _repeats(words, text), _repeats(pairs[follows], text[follows])
-        common = corpus[word] / max(corpus[every], 1)
+        word, pair = np.split(places[done : done + len(text) + follows.sum()] + 1, [len(text)])
+        done += len(word) + len(pair)
+        own_words, own_pairs = _repeats(word, text), _repeats(pair, text[follows])
+        common = corpus[word] / max(corpus[0], 1)
         means = []
         for counts, learned in ((target, chosen[at : at + len(n)]), (corpus, np.ones(len(n), dtype=bool))):
             own = learned[text]
             seen = counts[word] - own * own_words
-            chance = (seen + WORD_SMOOTHING * common) / (counts[every] - own * n[text] + WORD_SMOOTHING)
+            chance = (seen + WORD_SMOOTHING * common) / (counts[0] - own * n[text] + WORD_SMOOTHING)
             together, before = counts[pair] - own[follows] * own_pairs, np.roll(seen, 1)[follows]
             chance[follows] = (together + PAIR_SMOOTHING * chance[follows]) / (before + PAIR_SMOOTHING)
             sums = np.concatenate([[0], np.cumsum(-np.log(chance))])
