@@ -2,8 +2,8 @@
 
 On the unit sphere the nearest site to a ping is the one with the largest
 dot product between their unit vectors.  For each Arrow batch of pings the
-kernel multiplies the pings' vectors with every site vector in single
-precision (in chunks that bound memory), keeps the sites near each ping's
+kernel multiplies the pings' vectors with every site vector (of a large site
+table, with those in nearby cubes of space) in single precision (in chunks that bound memory), keeps the sites near each ping's
 best, and recomputes those in double precision, keeping every site whose dot
 product lies within ``DOT_SLACK`` of the best one.  The slacks are many
 orders of magnitude above rounding error, so the true nearest sites are
@@ -46,6 +46,11 @@ SITE_FIELDS = [
     ("site_lat", pa.float64()),
     ("site_lng", pa.float64()),
 ]
+# Sites per cube of the index, on average, and the fewest sites that get one:
+# below that, one product with every site costs less than the look-ups.
+CUBE_SITES = 64
+INDEXED_SITES = 2_000
+
 TIE_STRUCT = pa.struct(SITE_FIELDS + [("distance_km", pa.float64())])
 
 
@@ -87,9 +92,53 @@ def pack_sites(table: pa.Table) -> dict:
         hi = table.column("valid_to").combine_chunks().cast(pa.int64())
         packed["from"] = np.asarray(lo.fill_null(np.iinfo(np.int64).min))
         packed["to"] = np.asarray(hi.fill_null(np.iinfo(np.int64).max))
+    elif len(xyz) >= INDEXED_SITES:
+        # A cube's face cuts about its side squared out of the sphere's area of 4 pi.
+        packed["side"] = np.sqrt(4 * np.pi * CUBE_SITES / len(xyz))
+        packed["cubes"] = _cubes(xyz, packed["side"])
     return packed
 
 
+def _cubes(xyz: np.ndarray, side: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Points grouped by the cube of space they lie in: their order, each cube's
+    bounds in it, and a ball (centre and radius) around each cube's points."""
+    at = np.floor((xyz + 1) / side).astype(np.int64)
+    cube = (at[:, 0] << 42) | (at[:, 1] << 21) | at[:, 2]
+    order = np.argsort(cube, kind="stable")
+    bounds = np.flatnonzero(np.r_[True, np.diff(cube[order]) != 0, True])
+    sizes = np.diff(bounds)
+    centres = np.add.reduceat(xyz[order], bounds[:-1]) / sizes[:, None]
+    away = np.linalg.norm(xyz[order] - np.repeat(centres, sizes, axis=0), axis=1)
+    return order, bounds, centres, np.maximum.reduceat(away, bounds[:-1])
+
+
+def _indexed_candidates(pv: np.ndarray, sites: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of :func:`_candidates`, comparing pings with nearby sites only.
+
+    Pings of one cube share their search.  Each has a site at most as far off as
+    the farthest point of the nearest ball of sites, so balls that begin beyond
+    that distance hold none of its nearest sites.
+    """
+    site_order, site_bounds, site_centres, site_radii = sites["cubes"]
+    order, bounds, centres, radii = _cubes(pv, sites["side"])
+    rows, cols = [], []
+    step = max(1, CHUNK_CELLS // len(site_centres) // 3)
+    for start in range(0, len(centres), step):
+        some = slice(start, start + step)
+        apart = np.linalg.norm(centres[some, None] - site_centres, axis=2)
+        reach = (apart + site_radii).min(axis=1) + 2 * radii[some] + COARSE_SLACK
+        for group, near in enumerate(apart - site_radii <= reach[:, None], start):
+            pings = order[bounds[group]:bounds[group + 1]]
+            found = np.sort(np.concatenate([site_order[site_bounds[i]:site_bounds[i + 1]]
+                                            for i in np.flatnonzero(near)]))
+            r, c = _candidates(pv[pings], {"xyz": sites["xyz"][found], "xyz32": sites["xyz32"][found]}, None)
+            rows.append(pings[r])
+            cols.append(found[c])
+    r, c = np.concatenate(rows), np.concatenate(cols)
+    by_ping = np.argsort(r, kind="stable")
+    return r[by_ping], c[by_ping]
+
+
 def _candidates(pv: np.ndarray, sites: dict, ts: np.ndarray | None):
     """(ping index, site index) of every candidate, grouped by ping and in
     site order within a ping.
@@ -137,7 +186,8 @@ def tie_lists(lat: np.ndarray, lng: np.ndarray, sites: dict, ties: str = "all",
         empty = pa.StructArray.from_arrays([pa.array([], f.type) for f in TIE_STRUCT],
                                            fields=list(TIE_STRUCT))
         return pa.ListArray.from_arrays(pa.array(np.zeros(n + 1, dtype=np.int32)), empty)
-    r, c = _candidates(unit_vectors(lat, lng), sites, ts)
+    pv = unit_vectors(lat, lng)
+    r, c = _indexed_candidates(pv, sites) if "cubes" in sites else _candidates(pv, sites, ts)
     d = haversine(lat[r], lng[r], sites["lat"][c], sites["lng"][c])
     if len(r):
         # Candidates come grouped by ping: take each group's minimum.

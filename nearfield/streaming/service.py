@@ -67,6 +67,18 @@ class ServiceSettings:
     state_partitions: int | None = None
 
 
+def prepare_sites(sites: DataFrame) -> nearest.BroadcastSites | DataFrame:
+    """Sites for many micro-batches: broadcast once, or cached where there are too many."""
+    return nearest.BroadcastSites(sites) if nearest.choose_strategy(sites) == "broadcast" else sites.persist()
+
+
+def release_sites(sites: nearest.BroadcastSites | DataFrame) -> None:
+    if isinstance(sites, nearest.BroadcastSites):
+        sites.release()
+    else:
+        sites.unpersist()
+
+
 class SiteTable:
     """The site table of a running service: read once, validated, and
     broadcast once for every micro-batch; re-read on demand."""
@@ -74,7 +86,7 @@ class SiteTable:
     def __init__(self, spark: SparkSession, site_file: str):
         self.spark, self.site_file = spark, site_file
         self.stamp = site_file_stamp(spark, site_file)
-        self.table = nearest.BroadcastSites(load_sites(spark, site_file))
+        self.table = prepare_sites(load_sites(spark, site_file))
 
     def refresh(self) -> bool:
         """Re-read the site file if it changed since it was read; True if so."""
@@ -82,13 +94,13 @@ class SiteTable:
         if stamp == self.stamp:
             return False
         # Load first: if the new file can't be read, the old table stays in use.
-        table = nearest.BroadcastSites(load_sites(self.spark, self.site_file))
+        table = prepare_sites(load_sites(self.spark, self.site_file))
         self.release()
         self.stamp, self.table = stamp, table
         return True
 
     def release(self) -> None:
-        self.table.release()
+        release_sites(self.table)
 
 
 class Service:
@@ -172,7 +184,7 @@ def start_service(spark: SparkSession, settings: ServiceSettings) -> Service:
             batch.unpersist()
 
     writer = (
-        message_stream(spark, settings.source).writeStream
+        message_stream(spark, settings.source, settings.checkpoint).writeStream
         .foreachBatch(per_batch)
         .option("checkpointLocation", settings.checkpoint)
         .trigger(**settings.trigger)
@@ -189,7 +201,7 @@ def start_per_ping(spark: SparkSession, source: TopicSettings, sites: DataFrame,
     Stateless apart from the source's replay de-duplication: results never
     depend on batch boundaries.  The site table is fixed for the run.
     """
-    pings = decode_pings(message_stream(spark, source), distinct=False)
+    pings = decode_pings(message_stream(spark, source, checkpoint), distinct=False)
     matched = nearest.nearest_sites(pings, sites, ties="first", strategy="broadcast").select(
         "partition", "offset", "user_id", "site_id", "distance_km")
     return start_stream(spark, matched.writeStream.format("parquet").option("path", out_dir)
@@ -210,7 +222,7 @@ def start_running_nearest(spark: SparkSession, source: TopicSettings, sites: Dat
     :func:`running_result` folds them into each user's sites at the user's
     minimum, which is the same for any batching or order.
     """
-    pings = decode_pings(message_stream(spark, source), distinct=False)
+    pings = decode_pings(message_stream(spark, source, checkpoint), distinct=False)
     tied = nearest.nearest_sites(pings.select("user_id", "lat", "lng"), sites, ties="all",
                                  strategy="broadcast")
     minima = tied.groupBy("user_id", "site_id").agg(F.min("distance_km").alias("distance_km"))
@@ -247,7 +259,7 @@ def start_windowed_nearest(spark: SparkSession, source: TopicSettings, sites: Da
     dropped.  The state per window and user holds only the distinct nearest
     sites seen, not the pings.
     """
-    pings = decode_pings(message_stream(spark, source), distinct=False)
+    pings = decode_pings(message_stream(spark, source, checkpoint), distinct=False)
     tied = nearest.nearest_sites(pings.select("ts", "user_id", "lat", "lng"), sites, ties="all",
                                  strategy="broadcast")
     per_window = (
@@ -279,7 +291,7 @@ def start_retry_dedup(spark: SparkSession, source: TopicSettings, out_dir: str,
     under ``out_dir``.  :func:`first_deliveries` reads the result, which is
     the same for any batching and any arrival order.
     """
-    records = message_stream(spark, source).select("partition", "offset", "key", "value", "timestamp")
+    records = message_stream(spark, source, checkpoint).select("partition", "offset", "key", "value", "timestamp")
     firsts = records.groupBy("partition", "key", "value", "timestamp").agg(F.min("offset").alias("offset"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -316,7 +328,7 @@ def start_csv_service(spark: SparkSession, files_dir: str, sites: DataFrame, out
     user's nearest sites within that file, written per batch as
     ``file_name, user_id, site_id, distance_km``.  The site table is
     broadcast once for the whole run."""
-    prepared = nearest.BroadcastSites(sites)
+    prepared = prepare_sites(sites)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         pings = user_files.user_file_pings(batch).where("ok")
