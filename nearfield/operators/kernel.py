@@ -48,7 +48,7 @@ SITE_FIELDS = [
 ]
 # Sites per cube of the index, on average, and the fewest sites that get one:
 # below that, one product with every site costs less than the look-ups.
-CUBE_SITES = 64
+CUBE_SITES = 128
 INDEXED_SITES = 2_000
 
 TIE_STRUCT = pa.struct(SITE_FIELDS + [("distance_km", pa.float64())])
@@ -122,10 +122,11 @@ def _indexed_candidates(pv: np.ndarray, sites: dict) -> tuple[np.ndarray, np.nda
     site_order, site_bounds, site_centres, site_radii = sites["cubes"]
     order, bounds, centres, radii = _cubes(pv, sites["side"])
     rows, cols = [], []
-    step = max(1, CHUNK_CELLS // len(site_centres) // 3)
+    step = max(1, CHUNK_CELLS // len(site_centres) // 8)
     for start in range(0, len(centres), step):
         some = slice(start, start + step)
-        apart = np.linalg.norm(centres[some, None] - site_centres, axis=2)
+        squares = (centres[some] ** 2).sum(axis=1)[:, None] + (site_centres ** 2).sum(axis=1)
+        apart = np.sqrt(np.maximum(squares - 2 * centres[some] @ site_centres.T, 0))
         reach = (apart + site_radii).min(axis=1) + 2 * radii[some] + COARSE_SLACK
         for group, near in enumerate(apart - site_radii <= reach[:, None], start):
             pings = order[bounds[group]:bounds[group + 1]]
