@@ -18,11 +18,12 @@ learns from every text, would know each text that the target model doesn't.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearfield.llm.words import chain, hash_words, slices
@@ -36,6 +37,9 @@ WORD_SMOOTHING = 1000.0
 #: Words and pairs are hashed to this many bits more than number them all, so that one
 #: in 4,096 at most shares its count with another, at any size of the corpus.
 SPARE_BITS = 12
+#: Each block's sorted counts are cut into ranges, at least this many for each block of
+#: the corpus.  Spark adds up one range of all blocks at a time, so a range's size is bounded.
+RANGES = 4
 #: Stands for any word; its count is the number of words.
 ANY_WORD = 0
 SCORES = "struct<n_words:bigint,target_loss:double,background_loss:double,difference:double>"
@@ -94,25 +98,63 @@ def _sums(found: np.ndarray, places: np.ndarray, parts: list, chosen: np.ndarray
     return np.insert(target, 0, n_chosen), np.insert(np.bincount(places, minlength=len(found)), 0, n_words)
 
 
-def _count(texts: pa.Table, targets: pa.Table, bits: int) -> pa.Table:
-    """How often each word and pair occurs in a block, and in its target texts."""
+def _pack(counts: tuple[np.ndarray, np.ndarray, np.ndarray], cuts: np.ndarray) -> dict[str, pa.Array]:
+    """Sorted words and pairs with their two counts, one row for each range between ``cuts``.
+
+    Steps between neighbours stand for the words, and the first bytes of all
+    numbers come first, then all second bytes: what is left compresses well.
+    """
+    def column(values: np.ndarray, steps: bool) -> pa.Array:
+        parts = (np.diff(values[a:b], prepend=0) if steps else values[a:b] for a, b in pairwise(cuts))
+        return pa.array([p.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for p in parts], pa.binary())
+
+    return {name: column(values, name == "grams") for name, values in zip(("grams", "target", "corpus"), counts)}
+
+
+def _unpack(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The three arrays that :func:`_pack` was given, and the cuts."""
+    out = []
+    for name in ("grams", "target", "corpus"):
+        parts = [np.frombuffer(p.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+                 for p in rows[name]]
+        parts = [np.cumsum(p) for p in parts] if name == "grams" else parts
+        out.append(np.concatenate([np.zeros(0, np.int64), *parts]))
+    return out, np.cumsum([0, *map(len, parts)])
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """One range of all blocks: for each block, the totals of what other blocks hold too."""
+    (grams, *counts), cuts = _unpack(rows)
+    _, places, blocks = np.unique(grams, return_inverse=True, return_counts=True)
+    shared = blocks[places] > 1
+    totals = [np.bincount(places, weights=c)[places[shared]] for c in counts]
+    return pa.table({"block": rows["block"], **_pack((grams[shared], *totals), np.append(0, np.cumsum(shared))[cuts])})
+
+
+def _count(texts: pa.Table, targets: pa.Table, bits: int, range_bits: int) -> pa.Table:
+    """How often each word and pair occurs in a block, and in its target texts, by ranges."""
     found, places, parts = _numbered(texts, bits)
     target, corpus = _sums(found, places, parts, _chosen(texts, targets["id"]))
     block = (texts if len(texts) else targets)["block"][0].as_py()
-    return pa.table({"gram": np.insert(found, 0, ANY_WORD), "block": np.full(len(found) + 1, block, np.int64),
-                     "target": target, "corpus": corpus})
+    grams = np.insert(found, 0, ANY_WORD)
+    at = grams >> max(bits - range_bits, 0)
+    cuts = np.flatnonzero(np.r_[True, np.diff(at) != 0, True])
+    return pa.table({"range": at[cuts[:-1]], "block": np.full(len(cuts) - 1, block, np.int64),
+                     **_pack((grams, target, corpus), cuts)})
 
 
 def _score(texts: pa.Table, known: pa.Table, bits: int) -> pa.Table:
     """Scores of a block's texts.  ``known`` holds the corpus's counts of words and
     pairs that other blocks hold too, and in rows without these the block's target keys."""
-    is_key = known["gram"].is_null()
+    is_key = known["grams"].is_null()
     chosen = _chosen(texts, known.filter(is_key)["id"])
     found, places, slices_of = _numbered(texts, bits)
     target, corpus = _sums(found, places, slices_of, chosen)
-    totals = known.filter(pc.invert(is_key)).sort_by("gram") if len(texts) else known.slice(0, 0)
-    shared = np.searchsorted(np.insert(found, 0, ANY_WORD), totals["gram"].to_numpy())
-    target[shared], corpus[shared] = totals["target"].to_numpy(), totals["corpus"].to_numpy()
+    if len(texts):
+        (grams, *totals), _ = _unpack(known.filter(pc.invert(is_key)))
+        order = np.argsort(grams)
+        shared = np.searchsorted(np.insert(found, 0, ANY_WORD), grams[order])
+        target[shared], corpus[shared] = totals[0][order], totals[1][order]
     parts, at, done = [pa.array([], _SCORES_TYPE)], 0, 0
     for follows, bounds in slices_of:
         n = np.diff(bounds)
@@ -157,16 +199,16 @@ def score_texts(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text:
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = min(size.bit_length() + SPARE_BITS, 63)
-    block = F.pmod(F.xxhash64("id"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    n_blocks = size // BLOCK_BYTES + 1
+    range_bits = (RANGES * n_blocks - 1).bit_length()
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block")
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).select(block, "*").groupBy("block")
     chosen = targets.select(F.col(key).alias("id")).select(block, "id")
+    packed = "block long, grams binary, target binary, corpus binary"
     counts = texts.cogroup(chosen.groupBy("block")).applyInArrow(
-        lambda docs, keys: _count(docs, keys, bits), "gram long, block long, target long, corpus long")
+        lambda docs, keys: _count(docs, keys, bits, range_bits), f"range long, {packed}")
     # A block sends each word or pair once, however often it occurs there.
-    everywhere = Window.partitionBy("gram")
-    totals = counts.select("block", "gram", F.sum("target").over(everywhere).alias("target"),
-                           F.sum("corpus").over(everywhere).alias("corpus"),
-                           F.count("block").over(everywhere).alias("blocks")).where("blocks > 1").drop("blocks")
+    totals = counts.groupBy("range").applyInArrow(_add_up, packed)
     known = totals.unionByName(chosen, allowMissingColumns=True)
     id_type = docs.schema[key].dataType.simpleString()
     scored = texts.cogroup(known.groupBy("block")).applyInArrow(
