@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from nearfield.llm.words import chain, hash_words, slices
 
 #: Text of one block, in bytes; a longer text is a block of its own size.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: Weight of the single-word estimate in a pair's probability, in pairs.
 PAIR_SMOOTHING = 8.0
 #: Weight of the corpus's word frequencies in the target model's, in words.
