@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearfield.llm.storage import small_batches
+
 #: The split pattern that belongs to the rank files: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same pattern for texts of ASCII and Latin-1 letters only, with the classes spelled
@@ -169,6 +171,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", to: str = "t
     An empty or null text has no ids.  A column already named ``to`` is replaced.
     ``ranks`` is a rank file's content (a vocabulary, so of bounded size).
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
@@ -198,6 +201,7 @@ def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text", ids: st
                       decoded: str = "decoded") -> DataFrame:
     """Add both columns, as :func:`encode_texts` and then :func:`decode_ids` would, in one
     pass.  (Spark runs the first function twice if the second is put on top of it.)"""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("struct<ids:binary,decoded:binary>")

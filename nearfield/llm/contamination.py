@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearfield.llm.storage import small_batches
 from nearfield.llm.words import NOT_ALPHANUMERIC, chain, hash_words, slices
 
 #: Words per item window; items with fewer words are one window.
@@ -169,6 +170,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text: st
     once.  Items beyond ``block_bytes`` of text are searched for in further
     passes over the same row, with one block of items on a worker per pass.
     """
+    small_batches(docs.sparkSession)
     known = items.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearfield.llm.storage import small_batches
+
 #: Length of the vectors.
 DIMENSIONS = 512
 #: What a text without letters, or a null text, is called.
@@ -105,6 +107,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     Workers add up what they read, so a few rows a batch are shuffled.  The
     vectors (one per language) are the model that the driver keeps.
     """
+    small_batches(labelled.sparkSession)
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, sums = Profiles(dimensions), {}
         for batch in batches:
@@ -133,6 +137,7 @@ def predict_languages(docs: DataFrame, languages: dict[str, np.ndarray], text: s
     a letter, and all texts if no language was learnt, are ``und`` with score 0.
     Of equal cosines the first language in alphabetical order wins.
     """
+    small_batches(docs.sparkSession)
     names = sorted(languages)
     vectors = np.stack([languages[n] for n in names]) if names else np.zeros((0, dimensions))
 

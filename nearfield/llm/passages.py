@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearfield.llm.marks import mark_set
-from nearfield.llm.storage import held
+from nearfield.llm.storage import held, small_batches
 from nearfield.llm.words import chain, find_words, hash_words, slices, text_bytes, window_hashes, window_starts
 
 #: Words in a window; shorter repeats stay.
@@ -207,6 +207,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     that occurs twice is one document; texts that share an id are told apart,
     and neither is earlier than the other at the same place.
     """
+    small_batches(docs.sparkSession)
     version = F.hash("text")
     known = docs.where("doc_id is not null and text is not null")
     found = repeated_spans(known.select("doc_id", version.alias("version"), "text"), window)
