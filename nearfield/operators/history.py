@@ -26,6 +26,14 @@ def _micros(c) -> F.Column:
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)
 
 
+def _join_back(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows to a summary of the same rows.  Null-safe keys put no null filter below
+    one side only, so both sides can read the same exchange of the input."""
+    renamed = summary.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return rows.join(renamed, same).drop(*[f"_of_{k}" for k in keys])
+
+
 def late_records(records: DataFrame, delay_seconds: float = 10.0,
                  block: int = OFFSET_BLOCK) -> DataFrame:
     """Records more than ``delay_seconds`` behind the latest earlier event
@@ -53,7 +61,7 @@ def late_records(records: DataFrame, delay_seconds: float = 10.0,
     prev = F.greatest(F.col("_within"), F.col("_before"))
     lag = (_micros(prev) - _micros("timestamp")) / F.lit(1e6)
     return (
-        r.join(summary, keys)
+        _join_back(r, summary, keys)
         .withColumn("lag_seconds", lag)
         .where(F.col("lag_seconds") > F.lit(float(delay_seconds)))
         .select("partition", "offset", "timestamp", "lag_seconds")
@@ -82,23 +90,23 @@ def site_switches(matches: DataFrame, bucket_micros: int = TIME_BUCKET_MICROS) -
     of the user's latest earlier bucket from a per-bucket summary.
     """
     order_cols = ["ts", "partition", "offset"]
-    # One exchange by (user, bucket) feeds both the window and the bucket
-    # summary, so the matches are computed and shuffled once; buckets bound
-    # the group sizes, so no key can grow with the data.
+    # Buckets bound the group sizes, so no key can grow with the data.  The
+    # window and the bucket summary share the scan of the pings, but Spark
+    # doesn't share Python steps: the matches are computed for each of them.
     m = matches.withColumn("_bkt", F.floor(_micros("ts") / F.lit(bucket_micros))).repartition(
         "user_id", "_bkt")
     inside = Window.partitionBy("user_id", "_bkt").orderBy(*order_cols)
     m = m.withColumn("_prev", F.lag("site_id").over(inside)).withColumn(
         "_rn", F.row_number().over(inside))
-    # The summary reads the same columns as the window, keeping the two
-    # branches identical so that their shared exchange is reused.
+    # The summary reads the same columns as the window, so that the branches
+    # stay alike up to the matches.
     last = m.groupBy("user_id", "_bkt").agg(
         F.max(F.struct(*order_cols, "site_id", "distance_km")).alias("_l"))
     per_user = Window.partitionBy("user_id").orderBy("_bkt")
     last = last.withColumn("_prev_bkt_site", F.lag(F.col("_l")["site_id"]).over(per_user)).drop("_l")
     prev = F.when(F.col("_rn") == 1, F.col("_prev_bkt_site")).otherwise(F.col("_prev"))
     return (
-        m.join(last, ["user_id", "_bkt"])
+        _join_back(m, last, ["user_id", "_bkt"])
         .withColumn("previous_site_id", prev)
         .where(F.col("previous_site_id").isNotNull() & (F.col("previous_site_id") != F.col("site_id")))
         .select("user_id", "ts", "partition", "offset", "previous_site_id", "site_id", "distance_km")

@@ -3,7 +3,7 @@
 Jobs that must cut lineage or write intermediate tables use the folder the
 cluster names in ``spark.checkpoint.dir``; it must be shared storage that
 every executor and the driver can reach.  Only when that setting is absent
-(local tests) is a private temporary folder chosen, once per session.
+in a local run is a private temporary folder chosen, once per session.
 """
 
 from __future__ import annotations
@@ -42,12 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, making sure DataFrame checkpoints use it.
 
     Reads ``spark.checkpoint.dir`` from the session's configuration.  When
-    it is unset (a local run), a fresh temporary folder becomes the
-    context's checkpoint folder, and later calls return that folder.
+    it is unset in a local run, a fresh temporary folder becomes the
+    context's checkpoint folder, and later calls return that folder.  On a
+    cluster, where executors can't see such a folder, that is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not sc.getCheckpointDir():
+        if not root and not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="nearfield-ckpt-"))
     return (root or sc.getCheckpointDir()).rstrip("/")
 

@@ -1,7 +1,7 @@
 """Physical plans: no row-at-a-time Python, no Cartesian products, pruned scans."""
 
 from nearfield.operators import grid, nearest
-from nearfield.plans import matching
+from nearfield.plans import matching, records, reports
 from nearfield.plans.tables import pings, sites
 
 
@@ -17,6 +17,14 @@ def test_flagship_plan(spark, sf001):
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan
 
 
+def test_history_jobs_scan_the_pings_once(spark, sf001):
+    for job in (records.late_ping_report, reports.nearest_site_changes):
+        out = job(spark, sf001)
+        out.collect()
+        final = _plan(out).split("== Initial Plan ==")[0]
+        assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
 def test_grid_round_is_an_equi_join(spark, sf001):
     pairs = grid.pairs_within(pings(spark, sf001), sites(spark, sf001), 200.0)
     plan = _plan(pairs)

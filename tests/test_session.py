@@ -3,6 +3,11 @@
 import os
 import subprocess
 import sys
+from types import SimpleNamespace
+
+import pytest
+
+from nearfield.session import checkpoint_root
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -31,3 +36,9 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     main(["nearest_site_one_per_user", sf001, str(tmp_path / "out")])
     got = spark.read.parquet(str(tmp_path / "out"))
     assert got.columns == ["user_id", "site_id", "distance_km"] and got.count() > 0
+
+
+def test_cluster_without_shared_folder_is_an_error():
+    context = SimpleNamespace(getConf=dict, getCheckpointDir=lambda: None, master="yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context))
