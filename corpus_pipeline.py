@@ -18,9 +18,13 @@ from nearfield.plans.tables import table
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text has no language: no text, or no letter in it.
 
-    ``lang`` is filled with the language found where it is null.
+    ``lang`` is filled with the language found where it is null.  It stays null
+    if no document names a language that could be learnt.
     """
-    found = language.predict_languages(docs, language.learn_languages(docs), to="_found")
+    languages = language.learn_languages(docs.where(F.col("lang") != language.UNDETERMINED))
+    if not languages:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.predict_languages(docs, languages, to="_found")
     return found.where(F.col("_found.lang") != language.UNDETERMINED).withColumn(
         "lang", F.coalesce("lang", "_found.lang")).drop("_found")
 

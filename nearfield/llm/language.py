@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearfield.llm.storage import small_batches
@@ -129,6 +129,15 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return {name: v / (np.linalg.norm(v) or 1) for name, v in out.items()}
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, as profiles count them; a null text has none."""
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], pa.bool_())
+
+    return found(text)
+
+
 def predict_languages(docs: DataFrame, languages: dict[str, np.ndarray], text: str = "text",
                       to: str = "language", dimensions: int = DIMENSIONS) -> DataFrame:
     """Add struct column ``to`` with ``lang`` and ``score``, the cosine cut to 0 to 1.

@@ -1,5 +1,8 @@
 """The stages one after another, on the corpus and on odd rows."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from nearfield.llm import jobs
 from odd_rows import ODD_TEXTS, documents
@@ -21,3 +24,11 @@ def test_each_stage_on_odd_rows(spark, sf001):
             out = stage(spark, some, sf001)
             assert k == len(corpus_pipeline.STAGES) - 1 or out.columns == docs.columns
             assert out.count() <= some.count()
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_without_known_language_stay(spark, sf001, label):
+    docs = documents(spark, ODD_TEXTS).withColumn("lang", F.lit(label).cast("string"))
+    rows = corpus_pipeline.known_language(spark, docs, sf001).collect()
+    assert {r["doc_id"] for r in rows} == {i for i, t in enumerate(ODD_TEXTS) if any(map(str.isalpha, t or ""))}
+    assert {r["lang"] for r in rows} == {label}
