@@ -34,8 +34,11 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions "
                   "and the following disclaimer in the documentation and or other materials provided with the "
                   "distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                 "or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software must display the "
+                       "following acknowledgement",
+    # The words before these name the holder, so they differ from text to text.
+    "bsd-names": "used to endorse or promote products derived from this software without specific prior written "
+                 "permission",
     "gpl3-notice": "licensed under the gnu general public license version 3",
     "gpl3-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
                   "general public license as published by the free software foundation either version 3 of the "
@@ -47,6 +50,7 @@ SENTENCES = {
 
 #: Licences by the identifiers that follow one another in them; longer rules come first and use up what they match.
 RULES = (
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-condition")),

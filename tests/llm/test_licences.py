@@ -15,12 +15,20 @@ modification, are permitted provided that the following conditions are met:
 NAMES = """3. Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written permission.
 """
+ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the University.
+"""
+HOLDERS = ["the University", "Google Inc.", "A. B. Smith & Co. Ltd.", "the University of\n * Somewhere, Dept. of Energy"]
 CASES = {
     "Some words\nLicensed under the Apache License, Version 2.0.\nMore words": ["Apache-2.0"],
     'Licensed under the Apache License, Version 2.0 (the "License");\n you may not use this file except in '
     "compliance with the License.": ["Apache-2.0"],
     BSD: ["BSD-2-Clause"],
     BSD + NAMES: ["BSD-3-Clause"],
+    **{BSD + NAMES.replace("the copyright holder", h): ["BSD-3-Clause"] for h in HOLDERS},
+    BSD + "3. The name of the author may not be used to endorse or promote products derived\nfrom this software "
+          "without specific prior written permission.": ["BSD-3-Clause"],
+    BSD + ADVERTISING + NAMES.replace("the copyright holder", "the University"): ["BSD-4-Clause"],
     "Released under the MIT License. Licensed under CC BY-NC 4.0.": ["MIT", "CC-BY-NC-4.0"],
     "Released under the MIT License of a sort.": [],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
