@@ -25,6 +25,8 @@ from nearfield.llm.words import chain, find_words, hash_words, slices, text_byte
 
 #: Words in a window; shorter repeats stay.
 WINDOW = 20
+#: Paths with the same anchor that one task compares; windows of more frequent anchors are spread.
+FREQUENT = 1_000
 PATHS = "anchor long, doc_id long, version int, first int, n int, windows binary"
 SPANS = "doc_id long, version int, first int, stop int"
 
@@ -60,28 +62,41 @@ def paths(texts: pa.Array, window: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """Anchors that occur at two places at least."""
+    """Anchors that occur at two places at least, and their numbers of paths."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [p[0] for p in paths(batch.column(0), window)]
             if found:
                 anchor, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.record_batch({"anchor": anchor, "n": np.minimum(n, 2)})
+                yield pa.record_batch({"anchor": anchor, "n": n})
 
     return (docs.select("text").mapInArrow(anchors, "anchor long, n long")
-            .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
+            .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
 
 
 def _ragged(first: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.repeat(first - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
 
 
-def _repeated_paths(docs: DataFrame, marks, window: int) -> DataFrame:
+def _earlier_too(content: np.ndarray, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether equal content has an earlier place, by document and then by word."""
+    order = np.lexsort((first, ids, content))
+    same = np.concatenate([[False], content[order][1:] == content[order][:-1]])
+    earliest = np.empty(len(order), dtype=np.int64)
+    earliest[order] = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+    return (ids != ids[earliest]) | (first != first[earliest])
+
+
+def _repeated_paths(docs: DataFrame, marks, frequent, window: int) -> DataFrame:
     """Paths with a repeated anchor.  Of equal paths in a batch only the earliest keeps
     its windows; the others are known to repeat it, so a passage that many texts share
-    is one row a batch for the task that compares it."""
+    is one row a batch for the task that compares it.
+
+    A short phrase may be the anchor of very many unlike paths.  The windows of a
+    frequent anchor are therefore rows of their own, with their own hash as anchor:
+    equal windows still meet, and the others go to different tasks."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = marks.value
+        known, often = marks.value, frequent.value
         for batch in batches:
             ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
             parts = []
@@ -96,11 +111,18 @@ def _repeated_paths(docs: DataFrame, marks, window: int) -> DataFrame:
             ends = np.cumsum(n)
             # The first and the last window and their distance fix all words of a path.
             content = chain(chain(hashes[ends - n], hashes[ends - 1]), n.astype(np.uint64))
-            order = np.lexsort((first, ids[doc], content))
-            same = np.concatenate([[False], content[order][1:] == content[order][:-1]])
-            earliest = np.empty(len(order), dtype=np.int64)
-            earliest[order] = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
-            repeat = (ids[doc] != ids[doc][earliest]) | (first != first[earliest])
+            repeat = _earlier_too(content, ids[doc], first)
+            split = often.holds(anchor) & ~repeat
+            if split.any():
+                own, path = hashes[np.repeat(split, n)], np.repeat(np.flatnonzero(split), n[split])
+                place = _ragged(first[split], n[split])
+                again = _earlier_too(own, ids[doc[path]], place)
+                # Neighbours that are known to repeat stay together.
+                at = np.flatnonzero(np.concatenate([[True], ~again[1:] | ~again[:-1] | (path[1:] != path[:-1])]))
+                hashes = np.concatenate([hashes[np.repeat(~split, n)], own])
+                anchor, doc, first, n, content, repeat = (np.concatenate([old[~split], new]) for old, new in (
+                    (anchor, own[at].view(np.int64)), (doc, doc[path[at]]), (first, place[at]),
+                    (n, np.diff(np.append(at, len(own)))), (content, own[at]), (repeat, again[at])))
             spread = chain(content, np.arange(len(content), dtype=np.uint64)).view(np.int64)
             sizes = np.where(repeat, 0, n)
             windows = hashes[np.repeat(~repeat, n)]
@@ -159,8 +181,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Spans of words (``first`` to ``stop``, from 0) covered by windows that start earlier
     too, as ``doc_id``, ``version``, ``first``, ``stop``; ``docs`` has ``doc_id``, ``version``, ``text``."""
     with held(_repeated_anchors(docs, window), "repeated-anchors") as anchors:
-        marks = docs.sparkSession.sparkContext.broadcast(mark_set(anchors, "anchor"))
-    return (_repeated_paths(docs, marks, window).repartition("anchor")
+        marks, frequent = (docs.sparkSession.sparkContext.broadcast(mark_set(some, "anchor"))
+                           for some in (anchors, anchors.where(F.col("n") > FREQUENT)))
+    return (_repeated_paths(docs, marks, frequent, window).repartition("anchor")
             .sortWithinPartitions("anchor", "doc_id", "first").mapInArrow(_later_windows(window), SPANS))
 
 

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from nearfield.llm import jobs, passages
 from odd_rows import ODD_TEXTS, documents
@@ -40,8 +41,9 @@ def test_corpus(spark, sf001):
     assert as_dict(jobs.document_repeats(spark, sf001)) == want
 
 
-@pytest.mark.parametrize("rows_per_batch", [10_000, 3])
-def test_made_up_passages(spark, tmp_path, rows_per_batch):
+@pytest.mark.parametrize("rows_per_batch, frequent", [(10_000, 1_000), (3, 1_000), (10_000, 2), (3, 2)])
+def test_made_up_passages(spark, tmp_path, monkeypatch, rows_per_batch, frequent):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
     pick = random.Random(5)
     word = lambda: pick.choice("a b cc é x dd, e. f".split(" "))
     shared = [" ".join(word() for _ in range(pick.randint(15, 60))) for _ in range(12)]
@@ -69,3 +71,15 @@ def test_white_space_stays(spark):
     docs = documents(spark, [text, f"My\n\nown words.\n{text}\nAnd  more. "])
     assert [r["text"] for r in passages.remove_repeats(docs).orderBy("doc_id").collect()] == [
         text, "My\n\nown words.\nAnd  more. "]
+
+
+def test_unlike_texts_around_a_common_phrase_are_spread(spark, monkeypatch):
+    phrase = " ".join(f"common{k}" for k in range(15))
+    own = lambda side, i: " ".join(f"{side}{i}.{k}" for k in range(12))
+    docs = documents(spark, [f"{own('a', i)} {phrase} {own('b', i)}" for i in range(3_000)])
+    monkeypatch.setattr(passages, "FREQUENT", 100)
+    made, paths = [], passages._repeated_paths
+    monkeypatch.setattr(passages, "_repeated_paths", lambda *some: made.append(paths(*some)) or made[-1])
+    assert passages.repeated_spans(docs.selectExpr("doc_id", "1 as version", "text")).count() == 0
+    windows = made[0].groupBy("anchor").agg(F.sum(F.length("windows") / 8).alias("n"))
+    assert 0 < windows.agg(F.max("n")).first()[0] <= 100 * 11  # a path has 11 windows at most
