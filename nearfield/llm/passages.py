@@ -1,12 +1,12 @@
 """Removing passages that repeat an earlier place of the corpus.
 
-The corpus is read as a de Bruijn graph: its edges are windows of consecutive
-words, and texts are walks through it.  Consecutive windows that share their
-*anchor* (the run of ten words with the least hash inside them) form a path
-without branches and travel as one row.  Anchors that occur once belong to no
-repeat, so only the paths of repeated anchors are brought together.  There,
-each window is compared with the earliest one of the same words, and the
-places of those that come later are joined back to their texts as spans.
+Texts are compared by their windows of consecutive words.  Neighbouring windows
+of a text that share their *anchor* (the run of ten words with the least hash
+inside them) are called a path and travel as one row.  Equal windows have equal
+anchors, and anchors that occur once belong to no repeat, so only the paths of
+repeated anchors are brought together.  There, each window is compared with the
+earliest one of the same words, and the places of those that come later are
+joined back to their texts as spans.
 """
 
 from __future__ import annotations
