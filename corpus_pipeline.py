@@ -30,10 +30,16 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates."""
-    groups = similar_sets.similar_documents(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, that of the smallest id, of each group of near duplicates.
+
+    Rows are told apart by id and text together.  So texts that share an id are
+    judged each on its own, and of rows with the same id and text one stays.
+    A row without id stays only if no row of its group has an id.
+    """
+    row = {"_absent": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_text": F.xxhash64("text")}
+    named = docs.select("text", F.struct(*[c.alias(name) for name, c in row.items()]).alias("doc_id"))
+    kept = similar_sets.similar_documents(named).where("doc_id = component_id").select("doc_id.*")
+    return docs.withColumns(row).join(kept, list(row), "left_semi").dropDuplicates(list(row)).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

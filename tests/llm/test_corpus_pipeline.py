@@ -32,3 +32,10 @@ def test_texts_without_known_language_stay(spark, sf001, label):
     rows = corpus_pipeline.known_language(spark, docs, sf001).collect()
     assert {r["doc_id"] for r in rows} == {i for i, t in enumerate(ODD_TEXTS) if any(map(str.isalpha, t or ""))}
     assert {r["lang"] for r in rows} == {label}
+
+
+def test_near_duplicates_are_told_apart_by_id_and_text(spark, sf001):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(30)) for w in "abc")
+    rows = [(1, one), (2, one), (2, two), (3, two), (4, three), (4, three), (None, one), (None, "own"), (None, "own")]
+    out = corpus_pipeline.one_of_each_group(spark, documents(spark, rows), sf001).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in out) == [(0, "own"), (1, one), (2, two), (4, three)]
