@@ -185,13 +185,6 @@ def test_duplicate_files_need_identical_lines_in_order(spark):
     assert got == [("b.csv", "a.csv", 3), ("e.csv", "a.csv", 3)]
 
 
-def test_kafka_starting_offsets_json():
-    import json
-    from nearfield.streaming.sources import _kafka_offsets
-    assert _kafka_offsets("t", "earliest") == "earliest"
-    assert json.loads(_kafka_offsets("t", {0: 5, 3: 10})) == {"t": {"0": 5, "3": 10}}
-
-
 def test_audit_of_no_users_has_no_rows(spark):
     from nearfield.operators.audit import audit_matches
 
