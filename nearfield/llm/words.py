@@ -23,6 +23,8 @@ NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0
 
 #: Text bytes hashed at a time.
 SLICE_BYTES = 1 << 18
+#: Most texts hashed at a time, so that a row's number fits into 16 bits.
+SLICE_ROWS = (1 << 16) - 1
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUES = np.random.default_rng(20260302).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -66,12 +68,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold about ``size`` bytes of text each, one row at least."""
+    """Row ranges that hold about ``size`` bytes of text each, and 1 to :data:`SLICE_ROWS` rows."""
     _, offsets = text_bytes(column)
     start = 0
     while start < len(column):
         stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
-        stop = min(max(stop, start + 1), len(column))
+        stop = min(max(stop, start + 1), start + SLICE_ROWS, len(column))
         yield start, stop
         start = stop
 
