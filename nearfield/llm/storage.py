@@ -16,6 +16,8 @@ from nearfield.session import work_path
 #: Most bytes of one Arrow batch, as far as whole rows allow.
 BATCH_BYTES = 8 << 20
 _BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Bytes that a task gathers before it writes them out as a Parquet row group.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -32,7 +34,7 @@ def small_batches(spark: SparkSession) -> None:
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows, from a new Parquet table in the shared folder."""
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -40,7 +42,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like :func:`written`, but the table goes when the block ends."""
     spark, path = df.sparkSession, work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
