@@ -164,4 +164,5 @@ def predict_languages(docs: DataFrame, languages: dict[str, np.ndarray], text: s
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang", "score"])
 
-    return docs.withColumn(to, predict(F.col(text)))
+    # Said to vary, so that Spark doesn't run it again for a filter on its result.
+    return docs.withColumn(to, predict.asNondeterministic()(F.col(text)))

@@ -242,7 +242,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return cut_words(texts, own)
 
     joined = docs.join(spans, (docs["doc_id"] == F.col("_doc_id")) & (version == F.col("_version")), "left")
-    out = joined.withColumn("_cut", cut(F.col("text"), F.col("_spans")))
+    # Said to vary, so that Spark doesn't run it again for a filter on its result.
+    out = joined.withColumn("_cut", cut.asNondeterministic()(F.col("text"), F.col("_spans")))
     return out.withColumns({
         "text": F.when(F.col("text").isNotNull(), F.col("_cut.text")),
         "n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed"),

@@ -39,3 +39,10 @@ def test_near_duplicates_are_told_apart_by_id_and_text(spark, sf001):
     rows = [(1, one), (2, one), (2, two), (3, two), (4, three), (4, three), (None, one), (None, "own"), (None, "own")]
     out = corpus_pipeline.one_of_each_group(spark, documents(spark, rows), sf001).collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in out) == [(0, "own"), (1, one), (2, two), (4, three)]
+
+
+def test_filters_send_no_text_to_python_twice(spark, sf001):
+    docs = jobs.table(spark, sf001, "documents")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.without_repeats):
+        plan = stage(spark, docs, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
