@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 NUMBER_TRIM = " \t\r\n"
 # Accepted number syntax: sign, digits[.digits] or .digits, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A reported accuracy: its name, then a number of that syntax.
+ACCURACY_PATTERN = "^acc=" + DECIMAL_PATTERN[1:]
 # Valid coordinate ranges in decimal degrees.
 LAT_LIMIT = 90.0
 LNG_LIMIT = 180.0
@@ -69,3 +71,10 @@ def is_blank(text) -> Column:
     """True for null, empty or white-space-only text."""
     t = _c(text)
     return t.isNull() | t.rlike(BLANK_PATTERN)
+
+
+def parse_accuracy(text) -> Column:
+    """Metres from text such as ``acc=12.5``, or null; the number follows the sign directly."""
+    t = trimmed(text)
+    metres = F.when(t.rlike(ACCURACY_PATTERN), F.substring(t, F.lit(5), F.length(t)).try_cast("double"))
+    return F.when((metres >= 0) & (metres < F.lit(float("inf"))), metres)

@@ -101,7 +101,7 @@ def pairs_within(pings: DataFrame, sites: DataFrame, radius_km: float) -> DataFr
 
 
 def nearest_in_rounds(pings: DataFrame, sites: DataFrame, keys: list[str],
-                      radii: list[float] | None = None) -> DataFrame:
+                      radii: list[float] | None = None, other_than: str | None = None) -> DataFrame:
     """Tie rows for every ping, found round by round.
 
     Returns the ping columns plus ``ident, site_id, site_lat, site_lng,
@@ -110,6 +110,7 @@ def nearest_in_rounds(pings: DataFrame, sites: DataFrame, keys: list[str],
     a ping (rows sharing a key are treated as one ping).  When ``sites``
     carries ``valid_from`` and ``valid_to``, each row is a site version and
     is a candidate only for pings whose ``ts`` lies in that interval.
+    ``other_than`` names a column of ``pings`` with a site id that is no candidate.
 
     Each round is one left outer join of the unsettled pings to the site
     copies, with the radius as part of the join condition, ranked per ping
@@ -130,6 +131,8 @@ def nearest_in_rounds(pings: DataFrame, sites: DataFrame, keys: list[str],
         distance = haversine_km("p.lat", "p.lng", "s.site_lat", "s.site_lng")
         cond = ((F.col("p._cx") == F.col("s._cx")) & (F.col("p._cy") == F.col("s._cy"))
                 & (F.col("p._cz") == F.col("s._cz")) & (distance <= radius))
+        if other_than:
+            cond = cond & (F.col("s.site_id") != F.col(f"p.{other_than}"))
         if versions:
             t = F.unix_micros(F.col("p.ts"))
             cond = (cond & (F.col("s.valid_from").isNull() | (F.col("s.valid_from") <= t))

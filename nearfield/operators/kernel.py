@@ -79,7 +79,10 @@ def pack_sites(table: pa.Table) -> dict:
     table = table.sort_by([("site_id", "ascending"), ("ident", "ascending")])
     cols = {n: table.column(n).combine_chunks().cast(t) for n, t in SITE_FIELDS}
     xyz = unit_vectors(cols["site_lat"].to_numpy(), cols["site_lng"].to_numpy())
+    ids = cols["site_id"].to_numpy(zero_copy_only=False)
+    code = np.cumsum(np.r_[False, ids[1:] != ids[:-1]][:len(ids)])
     packed = {
+        "code": code,
         "xyz": xyz,
         "xyz32": xyz.astype(np.float32),
         "lat": cols["site_lat"].to_numpy(),
@@ -95,7 +98,9 @@ def pack_sites(table: pa.Table) -> dict:
     elif len(xyz) >= INDEXED_SITES:
         # A cube's face cuts about its side squared out of the sphere's area of 4 pi.
         packed["side"] = np.sqrt(4 * np.pi * CUBE_SITES / len(xyz))
-        packed["cubes"] = _cubes(xyz, packed["side"])
+        packed["cubes"] = order, bounds, _, _ = _cubes(xyz, packed["side"])
+        packed["mixed"] = (np.maximum.reduceat(code[order], bounds[:-1])
+                           > np.minimum.reduceat(code[order], bounds[:-1]))
     return packed
 
 
@@ -112,12 +117,14 @@ def _cubes(xyz: np.ndarray, side: float) -> tuple[np.ndarray, np.ndarray, np.nda
     return order, bounds, centres, np.maximum.reduceat(away, bounds[:-1])
 
 
-def _indexed_candidates(pv: np.ndarray, sites: dict) -> tuple[np.ndarray, np.ndarray]:
+def _indexed_candidates(pv: np.ndarray, sites: dict, skip: np.ndarray | None = None
+                        ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of :func:`_candidates`, comparing pings with nearby sites only.
 
     Pings of one cube share their search.  Each has a site at most as far off as
     the farthest point of the nearest ball of sites, so balls that begin beyond
-    that distance hold none of its nearest sites.
+    that distance hold none of its nearest sites.  Where a site id is left out, only a
+    ball of several ids is sure to have such a site.
     """
     site_order, site_bounds, site_centres, site_radii = sites["cubes"]
     order, bounds, centres, radii = _cubes(pv, sites["side"])
@@ -127,12 +134,14 @@ def _indexed_candidates(pv: np.ndarray, sites: dict) -> tuple[np.ndarray, np.nda
         some = slice(start, start + step)
         squares = (centres[some] ** 2).sum(axis=1)[:, None] + (site_centres ** 2).sum(axis=1)
         apart = np.sqrt(np.maximum(squares - 2 * centres[some] @ site_centres.T, 0))
-        reach = (apart + site_radii).min(axis=1) + 2 * radii[some] + COARSE_SLACK
+        sure = apart + site_radii if skip is None else np.where(sites["mixed"], apart + site_radii, np.inf)
+        reach = sure.min(axis=1) + 2 * radii[some] + COARSE_SLACK
         for group, near in enumerate(apart - site_radii <= reach[:, None], start):
             pings = order[bounds[group]:bounds[group + 1]]
             found = np.sort(np.concatenate([site_order[site_bounds[i]:site_bounds[i + 1]]
                                             for i in np.flatnonzero(near)]))
-            r, c = _candidates(pv[pings], {"xyz": sites["xyz"][found], "xyz32": sites["xyz32"][found]}, None)
+            r, c = _candidates(pv[pings], {k: sites[k][found] for k in ("xyz", "xyz32", "code")}, None,
+                               None if skip is None else skip[pings])
             rows.append(pings[r])
             cols.append(found[c])
     r, c = np.concatenate(rows), np.concatenate(cols)
@@ -140,7 +149,14 @@ def _indexed_candidates(pv: np.ndarray, sites: dict) -> tuple[np.ndarray, np.nda
     return r[by_ping], c[by_ping]
 
 
-def _candidates(pv: np.ndarray, sites: dict, ts: np.ndarray | None):
+def _of_code(code: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, site) for every site with the code wanted in that row; ``code`` is sorted."""
+    first, stop = np.searchsorted(code, wanted), np.searchsorted(code, wanted, side="right")
+    n = stop - first
+    return np.repeat(np.arange(len(wanted)), n), np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _candidates(pv: np.ndarray, sites: dict, ts: np.ndarray | None, skip: np.ndarray | None = None):
     """(ping index, site index) of every candidate, grouped by ping and in
     site order within a ping.
 
@@ -148,7 +164,8 @@ def _candidates(pv: np.ndarray, sites: dict, ts: np.ndarray | None):
     ``COARSE_SLACK`` of each ping's best; their dot products are then
     recomputed in double precision and only those within ``DOT_SLACK`` of
     the best remain.  The coarse slack is far above single-precision error,
-    so no site the exact test would keep is lost.
+    so no site the exact test would keep is lost.  ``skip`` has, for each ping, the code of
+    the site id that is left out.
     """
     xyz, xyz32 = sites["xyz"], sites["xyz32"]
     pv32 = pv.astype(np.float32)
@@ -160,9 +177,11 @@ def _candidates(pv: np.ndarray, sites: dict, ts: np.ndarray | None):
         if versions:
             t = ts[start:start + step, None]
             dots[(t < sites["from"]) | (t >= sites["to"])] = -np.inf
+        if skip is not None:
+            dots[_of_code(sites["code"], skip[start:start + step])] = -np.inf
         best = dots.max(axis=1, keepdims=True)
         near = dots >= best - COARSE_SLACK
-        if versions:
+        if versions or skip is not None:
             near &= np.isfinite(dots)
         r, c = np.nonzero(near)
         rows.append(r + start)
@@ -177,18 +196,12 @@ def _candidates(pv: np.ndarray, sites: dict, ts: np.ndarray | None):
     return r[keep], c[keep]
 
 
-def tie_lists(lat: np.ndarray, lng: np.ndarray, sites: dict, ties: str = "all",
-              ts: np.ndarray | None = None) -> pa.ListArray:
-    """For each ping, its nearest sites with their distance: all of them
-    (``ties="all"``) or only the first in site order (``ties="first"``);
-    an empty list when no site is available."""
-    n = len(lat)
-    if n == 0 or len(sites["xyz"]) == 0:
-        empty = pa.StructArray.from_arrays([pa.array([], f.type) for f in TIE_STRUCT],
-                                           fields=list(TIE_STRUCT))
-        return pa.ListArray.from_arrays(pa.array(np.zeros(n + 1, dtype=np.int32)), empty)
+def nearest_pairs(lat: np.ndarray, lng: np.ndarray, sites: dict, ties: str = "all", ts: np.ndarray | None = None,
+                  skip: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ping, site and distance of every nearest site, by ping and in site order; of
+    each ping's first one only with ``ties="first"``.  See :func:`_candidates` for ``skip``."""
     pv = unit_vectors(lat, lng)
-    r, c = _indexed_candidates(pv, sites) if "cubes" in sites else _candidates(pv, sites, ts)
+    r, c = (_indexed_candidates(pv, sites, skip) if "cubes" in sites else _candidates(pv, sites, ts, skip))
     d = haversine(lat[r], lng[r], sites["lat"][c], sites["lng"][c])
     if len(r):
         # Candidates come grouped by ping: take each group's minimum.
@@ -199,6 +212,20 @@ def tie_lists(lat: np.ndarray, lng: np.ndarray, sites: dict, ties: str = "all",
     if ties == "first":
         _, first = np.unique(r, return_index=True)
         r, c, d = r[first], c[first], d[first]
+    return r, c, d
+
+
+def tie_lists(lat: np.ndarray, lng: np.ndarray, sites: dict, ties: str = "all",
+              ts: np.ndarray | None = None) -> pa.ListArray:
+    """For each ping, its nearest sites with their distance: all of them
+    (``ties="all"``) or only the first in site order (``ties="first"``);
+    an empty list when no site is available."""
+    n = len(lat)
+    if n == 0 or len(sites["xyz"]) == 0:
+        empty = pa.StructArray.from_arrays([pa.array([], f.type) for f in TIE_STRUCT],
+                                           fields=list(TIE_STRUCT))
+        return pa.ListArray.from_arrays(pa.array(np.zeros(n + 1, dtype=np.int32)), empty)
+    r, c, d = nearest_pairs(lat, lng, sites, ties, ts)
     counts = np.bincount(r, minlength=n)
     offsets = np.zeros(n + 1, dtype=np.int32)
     np.cumsum(counts, out=offsets[1:])
@@ -230,3 +257,21 @@ def make_kernel(broadcast_sites, out_schema, ties: str = "all"):
             yield pa.RecordBatch.from_arrays(list(rb.columns) + [found], schema=out_schema(rb.schema))
 
     return run
+
+
+def two_nearest(batches, broadcast_sites):
+    """Add to each ping its nearest site's id and distance, and the distance of the nearest
+    site with another id; null where there is none."""
+    sites = broadcast_sites.value
+    for rb in batches:
+        lat, lng = (rb.column(c).to_numpy(zero_copy_only=False) for c in ("lat", "lng"))
+        site, km, next_km = np.full(len(lat), -1), np.full(len(lat), np.nan), np.full(len(lat), np.nan)
+        if len(lat) and len(sites["xyz"]):
+            r, c, d = nearest_pairs(lat, lng, sites, "first")
+            site[r], km[r] = c, d
+            r, _, d = nearest_pairs(lat, lng, sites, "first", skip=sites["code"][site])
+            next_km[r] = d
+        ids = sites["site_id"].take(pa.array(site, mask=site < 0))
+        yield pa.RecordBatch.from_arrays(
+            [*rb.columns, ids, pa.array(km, from_pandas=True), pa.array(next_km, from_pandas=True)],
+            names=[*rb.schema.names, "site_id", "distance_km", "next_km"])

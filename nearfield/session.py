@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -60,6 +62,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/nearfield-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """The same rows from a Parquet table in the shared folder, which goes when the block
+    ends.  What is read from it must have been computed by then."""
+    spark, path = df.sparkSession, work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def spread(df, spark: SparkSession | None = None):
     """Round-robin a DataFrame that arrives in a small fraction of the
     cluster's cores (at most a quarter; for example one large Parquet row

@@ -24,7 +24,7 @@ from nearfield.functions import (
     trimmed,
     utf8_text,
 )
-from nearfield.functions.coords import DECIMAL_PATTERN, LAT_LIMIT, LNG_LIMIT, parse_number
+from nearfield.functions.coords import DECIMAL_PATTERN, LAT_LIMIT, LNG_LIMIT, parse_accuracy, parse_number
 
 RECORD_KEY = ["topic", "partition", "offset"]
 PING_COLUMNS = ["partition", "offset", "ts", "user_id", "lat", "lng"]
@@ -67,12 +67,13 @@ def coerce_coordinates(records: DataFrame, distinct: bool = True) -> DataFrame:
     return df.drop("topic")
 
 
-def decode_pings(records: DataFrame, distinct: bool = True) -> DataFrame:
-    """Valid pings: ``partition, offset, ts, user_id, lat, lng``.
+def decode_pings(records: DataFrame, distinct: bool = True, accuracy: bool = False) -> DataFrame:
+    """Valid pings: ``partition, offset, ts, user_id, lat, lng``; with ``accuracy`` also
+    ``accuracy_m``, the metres that a fourth field reports, or null.
 
     The payload must be UTF-8 with at least three fields, a non-empty first
     field (the user id, kept exactly) and valid coordinates in fields two
-    and three; later fields are ignored and the key column is not used.
+    and three; the key column is not used.
     With ``distinct`` each record identity is kept once; pass ``False`` when
     the caller's result does not depend on copies (a per-user minimum).
     """
@@ -82,6 +83,7 @@ def decode_pings(records: DataFrame, distinct: bool = True) -> DataFrame:
         field(fields, 0).alias("user_id"),
         parse_lat(field(fields, 1)).alias("lat"),
         parse_lng(field(fields, 2)).alias("lng"),
+        *([parse_accuracy(field(fields, 3)).alias("accuracy_m")] if accuracy else []),
     )
     # Parsed through a one-row generator: each payload is parsed once, where
     # the rows already are, instead of again inside a filter that the
@@ -93,7 +95,7 @@ def decode_pings(records: DataFrame, distinct: bool = True) -> DataFrame:
     )
     if distinct:
         df = df.dropDuplicates(RECORD_KEY)
-    return df.select(*PING_COLUMNS)
+    return df.select(*PING_COLUMNS, *(["accuracy_m"] if accuracy else []))
 
 
 def ping_problem(text_col: str = "text", fields_col: str = "fields"):
