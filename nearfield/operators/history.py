@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearfield.functions import haversine_km
+
 # Offsets per block in the lateness scan.
 OFFSET_BLOCK = 1 << 16
 # Event-time bucket for per-user ordered scans, in microseconds (one minute).
@@ -20,6 +22,8 @@ OFFSET_BLOCK = 1 << 16
 # user's ping rate times the bucket width, whatever the data volume; the
 # per-user summary holds at most (time span / bucket width) rows.
 TIME_BUCKET_MICROS = 60_000_000
+# Pings closer together than this don't count as a move.
+LEAST_MOVE_KM = 0.001
 
 
 def _micros(c) -> F.Column:
@@ -80,37 +84,56 @@ def latest_ping_per_user(pings: DataFrame, extra: list[str] | None = None) -> Da
     )
 
 
-def site_switches(matches: DataFrame, bucket_micros: int = TIME_BUCKET_MICROS) -> DataFrame:
-    """Pings whose site differs from the user's previous ping in event time.
+def with_previous(rows: DataFrame, values: list[str], bucket_micros: int = TIME_BUCKET_MICROS) -> DataFrame:
+    """Add ``previous``: the ``values`` of the user's ping before, or null for the first.
 
-    ``matches`` has ``user_id, ts, partition, offset, site_id, distance_km``.
-    Pings are ordered per user by ``(ts, partition, offset)``.  Each user's
-    pings are cut into event-time buckets; inside a bucket the previous site
-    comes from a window, and the first ping of a bucket takes the last site
-    of the user's latest earlier bucket from a per-bucket summary.
+    ``rows`` has ``user_id, ts, partition, offset``; pings are ordered per user by
+    ``(ts, partition, offset)``.  Each user's pings are cut into event-time
+    buckets; inside a bucket the ping before comes from a window, and the first
+    ping of a bucket takes the last one of the user's latest earlier bucket from a
+    per-bucket summary.
     """
     order_cols = ["ts", "partition", "offset"]
     # Buckets bound the group sizes, so no key can grow with the data.  The
     # window and the bucket summary share the scan of the pings, but Spark
-    # doesn't share Python steps: the matches are computed for each of them.
-    m = matches.withColumn("_bkt", F.floor(_micros("ts") / F.lit(bucket_micros))).repartition(
-        "user_id", "_bkt")
+    # doesn't share Python steps: those are computed for each of them.
+    r = rows.withColumn("_bkt", F.floor(_micros("ts") / F.lit(bucket_micros))).repartition("user_id", "_bkt")
     inside = Window.partitionBy("user_id", "_bkt").orderBy(*order_cols)
-    m = m.withColumn("_prev", F.lag("site_id").over(inside)).withColumn(
-        "_rn", F.row_number().over(inside))
+    r = r.withColumn("_prev", F.lag(F.struct(*values)).over(inside))
     # The summary reads the same columns as the window, so that the branches
     # stay alike up to the matches.
-    last = m.groupBy("user_id", "_bkt").agg(
-        F.max(F.struct(*order_cols, "site_id", "distance_km")).alias("_l"))
+    others = [c for c in rows.columns if c not in ("user_id", *order_cols)]
+    last = r.groupBy("user_id", "_bkt").agg(F.max(F.struct(*order_cols, *others)).alias("_l"))
     per_user = Window.partitionBy("user_id").orderBy("_bkt")
-    last = last.withColumn("_prev_bkt_site", F.lag(F.col("_l")["site_id"]).over(per_user)).drop("_l")
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_bkt_site")).otherwise(F.col("_prev"))
-    return (
-        _join_back(m, last, ["user_id", "_bkt"])
-        .withColumn("previous_site_id", prev)
-        .where(F.col("previous_site_id").isNotNull() & (F.col("previous_site_id") != F.col("site_id")))
-        .select("user_id", "ts", "partition", "offset", "previous_site_id", "site_id", "distance_km")
-    )
+    last = last.withColumn("_prev_bkt", F.lag(F.struct(*[F.col("_l")[c].alias(c) for c in values])).over(per_user))
+    return (_join_back(r, last.drop("_l"), ["user_id", "_bkt"])
+            .withColumn("previous", F.coalesce("_prev", "_prev_bkt")).drop("_bkt", "_prev", "_prev_bkt"))
+
+
+def site_switches(matches: DataFrame) -> DataFrame:
+    """Pings whose site differs from the user's previous ping in event time.
+
+    ``matches`` has ``user_id, ts, partition, offset, site_id, distance_km``.
+    """
+    before = F.col("previous.site_id")
+    return with_previous(matches, ["site_id"]).where(before != F.col("site_id")).select(
+        "user_id", "ts", "partition", "offset", before.alias("previous_site_id"), "site_id", "distance_km")
+
+
+def impossible_travel(pings: DataFrame, max_kmh: float = 1000.0) -> DataFrame:
+    """Pings too far from the same user's ping before for the time between them.
+
+    ``pings`` has ``user_id, ts, partition, offset, lat, lng``.  A ping is listed if it is a metre away
+    or more, and farther than ``max_kmh`` allows; ``speed_kmh`` is null where no time has passed.
+    """
+    p = F.col("previous")
+    moved = with_previous(pings, ["ts", "partition", "offset", "lat", "lng"]).where(p.isNotNull()).select(
+        "user_id", "ts", "partition", "offset", p["partition"].alias("previous_partition"),
+        p["offset"].alias("previous_offset"), haversine_km(p["lat"], p["lng"], "lat", "lng").alias("distance_km"),
+        ((_micros("ts") - _micros(p["ts"])) / F.lit(1e6)).alias("seconds"))
+    far = (F.col("distance_km") >= LEAST_MOVE_KM) & (F.col("distance_km") > F.col("seconds") * (max_kmh / 3600))
+    return moved.where(far).withColumn(
+        "speed_kmh", F.when(F.col("seconds") > 0, F.col("distance_km") * 3600 / F.col("seconds")))
 
 
 def user_activity(pings: DataFrame) -> DataFrame:
