@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearfield.operators import nearest
-from nearfield.plans.tables import ALL_PAIRS_SQL, pings, sites
+from nearfield.operators import certainty, nearest
+from nearfield.plans.tables import ALL_PAIRS_SQL, DECIMAL_RE_SQL, RECORD_FIELDS_SQL, TRIM_SQL, pings, records, sites
+from nearfield.sources.messages import decode_pings
 
 
 def nearest_site(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,6 +50,11 @@ def rows_at_minimum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.rows_at_minimum(pings(spark, tables_dir), sites(spark, tables_dir))
 
 
+def match_certainty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ping's nearest airport, and whether the ping's reported accuracy leaves room for another."""
+    return certainty.match_certainty(decode_pings(records(spark, tables_dir), accuracy=True), sites(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, brute force over all pairs) for the jobs above.
 NEAREST_SITE_SQL = f"""
 WITH pairs AS ({ALL_PAIRS_SQL}),
@@ -80,3 +86,20 @@ m AS (SELECT user_id, min(distance_km) AS d FROM pairs GROUP BY user_id)
 SELECT pairs."partition", pairs."offset", pairs.user_id, pairs.ident, pairs.site_id, pairs.distance_km
 FROM pairs JOIN m ON pairs.user_id = m.user_id AND pairs.distance_km = m.d
 """
+
+MATCH_CERTAINTY_SQL = f"""
+WITH pairs AS ({ALL_PAIRS_SQL}),
+best AS ({NEAREST_SITE_PER_PING_SQL}),
+other AS (
+  SELECT b."partition", b."offset", min(p.distance_km) AS next_km FROM best b JOIN pairs p
+  ON p."partition" = b."partition" AND p."offset" = b."offset" AND p.site_id <> b.site_id GROUP BY ALL),
+said AS (
+  SELECT "partition", "offset", trim(f[4], {TRIM_SQL}) AS t FROM ({RECORD_FIELDS_SQL}) r),
+metres AS (
+  SELECT "partition", "offset", TRY_CAST(substr(t, 5) AS DOUBLE) AS m FROM said
+  WHERE t LIKE 'acc=%' AND regexp_full_match(substr(t, 5), {DECIMAL_RE_SQL}))
+SELECT b."partition", b."offset", b.user_id, m.m AS accuracy_m, b.site_id, b.distance_km, o.next_km,
+       CASE WHEN m.m IS NOT NULL THEN o.next_km IS NULL OR o.next_km - b.distance_km > 2 * m.m / 1000 END AS certain
+FROM best b LEFT JOIN other o ON o."partition" = b."partition" AND o."offset" = b."offset"
+LEFT JOIN metres m ON m."partition" = b."partition" AND m."offset" = b."offset" AND m.m >= 0 AND isfinite(m.m)
+"""

@@ -10,6 +10,7 @@ from nearfield.plans.tables import (
     TRIM_SQL,
     VALID_PINGS_SQL,
     degrees_sql,
+    haversine_sql,
     number_sql,
     pings,
     records,
@@ -57,6 +58,11 @@ def user_last_position(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id", "ts", "partition", "offset", "lat", "lng")
 
 
+def impossible_travel(spark: SparkSession, tables_dir: str, max_kmh: float = 1000.0) -> DataFrame:
+    """Pings that their user can't have reached in time from the ping before."""
+    return history.impossible_travel(pings(spark, tables_dir), max_kmh)
+
+
 def user_allow_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid pings of the users listed in ``expectations`` (all pings when
     the list is empty)."""
@@ -143,3 +149,14 @@ SELECT * FROM ({VALID_PINGS_SQL}) p
 WHERE NOT EXISTS (SELECT 1 FROM expectations)
    OR p.user_id IN (SELECT user_id FROM expectations)
 """
+
+IMPOSSIBLE_TRAVEL_SQL = f"""
+SELECT *, CASE WHEN seconds > 0 THEN distance_km * 3600 / seconds END AS speed_kmh FROM (
+  SELECT user_id, ts, "partition", "offset", p."partition" AS previous_partition, p."offset" AS previous_offset,
+         {haversine_sql('p.lat', 'p.lng', 'lat', 'lng')} AS distance_km,
+         (epoch_us(ts) - epoch_us(p.ts)) / 1e6 AS seconds
+  FROM (SELECT *, lag({{'ts': ts, 'partition': "partition", 'offset': "offset", 'lat': lat, 'lng': lng}}) OVER (
+          PARTITION BY user_id ORDER BY ts, "partition", "offset") AS p
+        FROM ({VALID_PINGS_SQL})) WHERE p IS NOT NULL)
+WHERE distance_km >= 0.001 AND distance_km > 1000 * seconds / 3600
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearfield.operators import audit, grid, history, nearest, reports
+from nearfield.operators import audit, grid, history, nearest, reports, visits
 from nearfield.operators.matches import current_matches, merge_current_matches
 from nearfield.plans.tables import ALL_PAIRS_SQL, VALID_PINGS_SQL, number_sql, pings, sites, table
 from nearfield.session import work_path
@@ -72,6 +72,12 @@ def nearest_site_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.site_switches(_per_ping(spark, tables_dir))
 
 
+def airport_visits(spark: SparkSession, tables_dir: str, radius_km: float = 5.0,
+                   pause_minutes: float = 30.0) -> DataFrame:
+    """Who was at which airport, from when to when."""
+    return visits.airport_visits(_per_ping(spark, tables_dir), radius_km, pause_minutes * 60)
+
+
 def pings_beyond_radius(spark: SparkSession, tables_dir: str, radius_km: float = 500.0) -> DataFrame:
     """Pings whose nearest airport is farther than ``radius_km``; every ping
     with a null distance when there is no valid site."""
@@ -252,3 +258,16 @@ WITH last AS (
 SELECT l.user_id, l.ts, l."partition", l."offset", l.lat, l.lng, p.site_id, p.distance_km
 FROM last l JOIN ({_PER_PING_SQL}) p ON l."partition" = p."partition" AND l."offset" = p."offset"
 """
+
+AIRPORT_VISITS_SQL = f"""
+WITH near AS (
+  SELECT m.user_id, m.site_id, m.distance_km, p.ts FROM ({_PER_PING_SQL}) m JOIN ({VALID_PINGS_SQL}) p
+  ON p."partition" = m."partition" AND p."offset" = m."offset" WHERE m.distance_km <= 5),
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS new FROM near
+  WINDOW w AS (PARTITION BY user_id, site_id ORDER BY ts)),
+numbered AS (
+  SELECT *, sum(CAST(new AS INT)) OVER (PARTITION BY user_id, site_id ORDER BY ts) AS visit FROM marked)
+SELECT user_id, site_id, min(ts) AS arrived_at, max(ts) AS left_at, count(*) AS pings, min(distance_km) AS closest_km
+FROM numbered GROUP BY user_id, site_id, visit
+"""

@@ -88,6 +88,17 @@ def site_snapshot(airports: DataFrame) -> DataFrame:
     )
 
 
+def airfields_without_id(airports: DataFrame) -> DataFrame:
+    """Open airfields with a usable position but no site id, which could become
+    sites: ``ident, site_lat, site_lng``."""
+    return (
+        typed_sites(airports)
+        .where(is_blank("site_id") & (F.col("type") != "closed")
+               & F.col("site_lat").isNotNull() & F.col("site_lng").isNotNull())
+        .select("ident", "site_lat", "site_lng")
+    )
+
+
 def site_validation_report(airports: DataFrame) -> DataFrame:
     """Airport rows counted by the first reason they are kept out: ``reason, rows``."""
     return (
