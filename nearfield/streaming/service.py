@@ -13,7 +13,7 @@ The other queries are stream forms of the batch jobs:
 * ``start_per_ping`` - a stateless match of every ping, appended to a
   Parquet sink (exactly once across restarts through the sink's log).
 * ``start_running_nearest`` - keeps each user's best match so far in the
-  state store and writes the minima each batch lowered.
+  state store and writes those that a batch changed.
 * ``start_retry_dedup`` - drops producer retries, keeping the lowest offset
   (a streaming aggregate, so no per-key Python).
 * ``start_csv_service`` - the service over a folder of user CSV drops, one
@@ -23,21 +23,30 @@ The other queries are stream forms of the batch jobs:
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from nearfield.operators import nearest, reports
 from nearfield.sources import airports as airport_source
 from nearfield.sources import user_files
 from nearfield.sources.messages import decode_pings
-from nearfield.streaming.sinks import MessageSink, record_progress, write_batch_table
+from nearfield.streaming.sinks import MessageSink, read_batch_table, record_progress, write_batch_table
 from nearfield.streaming.sources import TopicSettings, csv_file_stream, message_stream
 
 log = logging.getLogger("nearfield.service")
 
+#: Most sites that a stream without micro-batch callback can search: such a stream can't run the rounds
+#: that larger batch searches take.  A worker holds about 100 bytes a site.
+STREAM_SITE_LIMIT = 2_000_000
+MATCH_COLUMNS = ["user_id", "site_id", "distance_km"]
+MATCH = "user_id string, site_id string, distance_km double"
+
 
 @dataclass
 class ServiceSettings:
@@ -66,6 +75,10 @@ class ServiceSettings:
     refresh_sites: bool = False
     state_partitions: int | None = None
 
+    @property
+    def progress_folder(self) -> str:
+        return self.progress or self.checkpoint.rstrip("/") + "-progress"
+
 
 def prepare_sites(sites: DataFrame) -> nearest.BroadcastSites | DataFrame:
     """Sites for many micro-batches: broadcast once, or cached where there are too many."""
@@ -168,19 +181,21 @@ def match_batch(records: DataFrame, sites) -> DataFrame:
 def start_service(spark: SparkSession, settings: ServiceSettings) -> Service:
     """Start the service; returns a handle with ``stop`` and ``wait``."""
     sites = SiteTable(spark, settings.site_file)
-    progress = settings.progress or settings.checkpoint.rstrip("/") + "-progress"
+    progress = settings.progress_folder
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if settings.refresh_sites and sites.refresh():
             log.info("batch_id=%s site table re-read", batch_id)
         batch = batch.persist()
+        messages = reports.encode_matches(match_batch(batch, sites.table)).persist()
         try:
-            messages = reports.encode_matches(match_batch(batch, sites.table))
             settings.sink.publish(messages, batch_id)
             # Only what has been published counts as done.
-            record_progress(batch, progress, batch_id)
-            log.info("batch_id=%s published", batch_id)
+            published = messages.count()
+            record_progress(batch, progress, batch_id, published)
+            log.info("batch_id=%s published %s messages", batch_id, published)
         finally:
+            messages.unpersist()
             batch.unpersist()
 
     writer = (
@@ -202,7 +217,8 @@ def start_per_ping(spark: SparkSession, source: TopicSettings, sites: DataFrame,
     depend on batch boundaries.  The site table is fixed for the run.
     """
     pings = decode_pings(message_stream(spark, source, checkpoint), distinct=False)
-    matched = nearest.nearest_sites(pings, sites, ties="first", strategy="broadcast").select(
+    matched = nearest.nearest_sites(pings, sites, ties="first", strategy="broadcast",
+                                    broadcast_limit=STREAM_SITE_LIMIT).select(
         "partition", "offset", "user_id", "site_id", "distance_km")
     return start_stream(spark, matched.writeStream.format("parquet").option("path", out_dir)
             .option("checkpointLocation", checkpoint).outputMode("append")
@@ -214,36 +230,51 @@ def start_running_nearest(spark: SparkSession, source: TopicSettings, sites: Dat
                           state_partitions: int | None = None) -> StreamingQuery:
     """Keep each user's best match over all micro-batches so far.
 
-    Every ping's tied nearest sites feed a streaming aggregate that keeps,
-    per user and site, the least distance seen (state in the checkpoint's
-    state store, partially aggregated map-side, so a heavy user never sends
-    all its pings to one task).  In update mode each batch writes the
-    (user, site) minima it lowered as that batch's changes under ``out_dir``;
-    :func:`running_result` folds them into each user's sites at the user's
-    minimum, which is the same for any batching or order.
+    The state store holds each user's least distance and the sites at it.  A batch
+    writes the rows of the users for whom one of these changed, under ``out_dir``; a ping
+    that is farther off than an earlier one writes nothing.  Before they are shuffled, pings are reduced
+    to each user's best ones, so a heavy user never sends all of them to one task.
+    :func:`running_result` reads the current matches, which are the same for any batching or order.
     """
     pings = decode_pings(message_stream(spark, source, checkpoint), distinct=False)
     tied = nearest.nearest_sites(pings.select("user_id", "lat", "lng"), sites, ties="all",
-                                 strategy="broadcast")
-    minima = tied.groupBy("user_id", "site_id").agg(F.min("distance_km").alias("distance_km"))
+                                 strategy="broadcast", broadcast_limit=STREAM_SITE_LIMIT)
+    best = tied.select(*MATCH_COLUMNS).mapInPandas(_best_of_users, MATCH)
+    changed = best.groupBy("user_id").applyInPandasWithState(
+        _keep_best, MATCH, "distance_km double, site_ids array<string>", "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_table(batch, out_dir, batch_id)
 
-    return start_stream(spark, minima.writeStream.outputMode("update").foreachBatch(write)
+    return start_stream(spark, changed.writeStream.outputMode("update").foreachBatch(write)
                         .option("checkpointLocation", checkpoint)
                         .trigger(**(trigger or {"availableNow": True})), state_partitions)
 
 
+def _best_of_users(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        least = rows.groupby("user_id")["distance_km"].transform("min")
+        yield rows[rows["distance_km"] == least].drop_duplicates()
+
+
+def _keep_best(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = (state.get[0], list(state.get[1])) if state.exists else (float("inf"), [])
+    least, sites = before
+    for rows in batches:
+        nearest_km = float(rows["distance_km"].min())
+        if nearest_km < least:
+            least, sites = nearest_km, []
+        sites = sorted({*sites, *rows.loc[rows["distance_km"] == least, "site_id"]})
+    if (least, sites) != before:
+        state.update((least, sites))
+        yield pd.DataFrame({"user_id": key[0], "site_id": sites, "distance_km": least})
+
+
 def running_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current best-match table: each user's sites at the user's least
-    distance so far, folded from the changes :func:`start_running_nearest`
-    wrote."""
-    changes = spark.read.parquet(out_dir)
-    per_site = changes.groupBy("user_id", "site_id").agg(F.min("distance_km").alias("distance_km"))
-    per_user = Window.partitionBy("user_id")
-    return per_site.withColumn("_m", F.min("distance_km").over(per_user)).where(
-        F.col("distance_km") == F.col("_m")).select("user_id", "site_id", "distance_km")
+    """The current best-match table: for each user, the rows of the last change that
+    :func:`start_running_nearest` wrote."""
+    last = F.max("batch_id").over(Window.partitionBy("user_id"))
+    return read_batch_table(spark, out_dir).withColumn("_last", last).where("batch_id = _last").select(*MATCH_COLUMNS)
 
 
 def start_windowed_nearest(spark: SparkSession, source: TopicSettings, sites: DataFrame,
@@ -253,22 +284,24 @@ def start_windowed_nearest(spark: SparkSession, source: TopicSettings, sites: Da
     """Nearest sites per user and tumbling event-time window, with late pings
     dropped: ``window_start, user_id, site_id, distance_km, pings``.
 
-    Pings are matched one by one (all ties), then aggregated per window and
-    user under a watermark of ``delay``; a window is appended once the
-    watermark passes its end, and pings older than the watermark are
-    dropped.  The state per window and user holds only the distinct nearest
-    sites seen, not the pings.
+    Pings are matched one by one (all ties), then aggregated under a watermark of
+    ``delay``; a window is appended once the watermark has passed its end, and pings
+    older than the watermark are dropped.  Windows still open when the stream ends are not
+    published.  A first aggregate keeps the least distance per window, user and site,
+    and a second one compares a user's sites when the window closes, so the state
+    grows with the distinct sites seen, not with the pings.
     """
     pings = decode_pings(message_stream(spark, source, checkpoint), distinct=False)
     tied = nearest.nearest_sites(pings.select("ts", "user_id", "lat", "lng"), sites, ties="all",
-                                 strategy="broadcast")
-    per_window = (
+                                 strategy="broadcast", broadcast_limit=STREAM_SITE_LIMIT)
+    per_site = (
         tied.withWatermark("ts", delay)
-        .groupBy(F.window("ts", window).alias("w"), "user_id")
-        .agg(F.min("distance_km").alias("d"),
-             F.collect_set(F.struct("distance_km", "site_id")).alias("s"),
-             F.count(F.when(F.col("tie_rank") == 1, 1)).alias("pings"))
+        .groupBy(F.window("ts", window).alias("w"), "user_id", "site_id")
+        .agg(F.min("distance_km").alias("distance_km"), F.count(F.when(F.col("tie_rank") == 1, 1)).alias("pings"))
     )
+    per_window = per_site.groupBy("w", "user_id").agg(
+        F.min("distance_km").alias("d"), F.collect_list(F.struct("distance_km", "site_id")).alias("s"),
+        F.sum("pings").alias("pings"))
     rows = per_window.select(
         F.col("w.start").alias("window_start"), "user_id",
         F.explode(F.filter("s", lambda x: x["distance_km"] == F.col("d"))).alias("t"), "pings",
