@@ -185,16 +185,17 @@ def rows_at_minimum(pings: DataFrame, sites: DataFrame, **opts) -> DataFrame:
 
     A pair at the user's minimum is necessarily at its ping's own minimum,
     so only each ping's tied nearest sites are examined - never all pairs.
-    The per-user minimum is a partial aggregate joined back on the user, so
-    a heavy user's rows are split by adaptive execution's skew handling
-    rather than windowed in one task.
+    A user's pairs are reduced twice: first those of each input split to the
+    ones at their own minimum, then what is left of all splits.  So the search runs
+    once, and a heavy user's pings are never in one task.
     """
     keys = opts.pop("keys", ["partition", "offset"])
-    tied = nearest_sites(pings, sites, keys=keys, ties="all", **opts)
-    minima = tied.groupBy("user_id").agg(F.min("distance_km").alias("_m"))
-    return tied.join(minima, "user_id").where(F.col("distance_km") == F.col("_m")).select(
-        *keys, "user_id", "ident", "site_id", "distance_km"
-    )
+    tied = nearest_sites(pings, sites, keys=keys, ties="all", **opts).select(
+        *keys, "user_id", "ident", "site_id", "distance_km", F.spark_partition_id().alias("_split"))
+    for group in (["user_id", "_split"], ["user_id"]):
+        least = F.min("distance_km").over(Window.partitionBy(*group))
+        tied = tied.withColumn("_least", least).where("distance_km = _least").drop("_least")
+    return tied.drop("_split")
 
 
 def with_distance(pairs: DataFrame, lat="lat", lng="lng", site_lat="site_lat",

@@ -25,6 +25,12 @@ def test_history_jobs_scan_the_pings_once(spark, sf001):
         assert final.count("FileScan") == 1 and "ReusedExchange" in final
 
 
+def test_rows_at_minimum_search_once(spark, sf001):
+    out = matching.rows_at_minimum(spark, sf001)
+    out.collect()
+    assert _plan(out).split("== Initial Plan ==")[0].count("MapInArrow") == 1
+
+
 def test_grid_round_is_an_equi_join(spark, sf001):
     pairs = grid.pairs_within(pings(spark, sf001), sites(spark, sf001), 200.0)
     plan = _plan(pairs)

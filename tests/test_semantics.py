@@ -193,3 +193,13 @@ def test_audit_of_no_users_has_no_rows(spark):
     sites = spark.createDataFrame([("A", "A", 0.0, 0.0)], "ident string, site_id string, site_lat double, site_lng double")
     claims = spark.createDataFrame([("u", "B")], "user_id string, site_id string")
     assert audit_matches(claims, pings, sites, claims.select("user_id").limit(0)).count() == 0
+
+
+def test_line_of_a_byte_order_mark_alone(spark):
+    """A scan by position keeps it as an empty field; a load of pings has no use for it."""
+    from nearfield.sources.user_files import typed_scan, user_file_pings
+
+    lines = spark.createDataFrame([("a", 1, "\ufeffu,1,2"), ("a", 2, "\ufeff\r"), ("a", 3, "\r"), ("a", 4, "")],
+                                  "file_name string, line_no int, line string")
+    assert [tuple(r) for r in typed_scan(lines, skip_header=False).collect()] == [("u", 1.0, 2.0), ("", None, None)]
+    assert user_file_pings(lines).count() == 0
