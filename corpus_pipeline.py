@@ -43,19 +43,25 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages that occur earlier, and documents of which nothing is left."""
+    """Remove passages that occur earlier, and documents of which nothing is left.
+
+    Null and empty texts have no passages and stay as they are.
+    """
     cut = passages.remove_repeats(docs).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return _with_length(cut.select(docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which one word in twenty or more lies in benchmark text."""
+    """Drop documents of which one word in twenty or more lies in benchmark text.
+
+    Null and empty texts have no words and stay.
+    """
     found = contamination.find_items(docs, table(spark, tables_dir, "benchmark"), to="_found")
     return found.where(~contamination.contaminated(F.col("_found"))).drop("_found")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, which decode to its exact text."""
+    """Token ids of each document, which decode to its exact text; a null or empty text has none."""
     ranks = byte_pairs.read_ranks()
     coded = byte_pairs.encode_and_decode(docs, ranks)
     whole = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
