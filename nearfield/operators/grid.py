@@ -100,6 +100,17 @@ def pairs_within(pings: DataFrame, sites: DataFrame, radius_km: float) -> DataFr
     )
 
 
+def ranked_ties(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Each ping's pairs at its smallest distance, numbered by site id in ``tie_rank``.
+
+    All pairs of a ping come out of one task of the join.  A filter on ``rank`` lets Spark
+    drop the farther ones there, so that only the best are shuffled by ping.
+    """
+    ping = Window.partitionBy(*keys)
+    return (pairs.withColumn("_rank", F.rank().over(ping.orderBy("distance_km"))).where("_rank = 1").drop("_rank")
+            .withColumn("tie_rank", F.row_number().over(ping.orderBy("site_id", "ident"))))
+
+
 def nearest_in_rounds(pings: DataFrame, sites: DataFrame, keys: list[str],
                       radii: list[float] | None = None, other_than: str | None = None) -> DataFrame:
     """Tie rows for every ping, found round by round.
@@ -143,15 +154,7 @@ def nearest_in_rounds(pings: DataFrame, sites: DataFrame, keys: list[str],
         )
         joined = joined.withColumn(
             "distance_km", haversine_km("lat", "lng", "site_lat", "site_lng"))
-        order = Window.partitionBy(*keys).orderBy("distance_km", "site_id", "ident")
-        result = (
-            joined.withColumn("tie_rank", F.row_number().over(order))
-            .withColumn("_best", F.first("distance_km").over(order))
-            .where(F.col("site_id").isNull() | (F.col("distance_km") == F.col("_best")))
-            .drop("_best")
-            .withColumn("round", F.lit(k))
-            .checkpoint(eager=True)
-        )
+        result = ranked_ties(joined, keys).withColumn("round", F.lit(k)).checkpoint(eager=True)
         found.append(result.where(F.col("site_id").isNotNull()))
         todo = result.where(F.col("site_id").isNull()).select(*ping_cols)
         if k == len(radii) - 1 or todo.isEmpty():

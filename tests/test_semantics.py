@@ -168,6 +168,23 @@ def test_grid_exact_from_any_first_radius(spark, sf001):
     assert grid.first_radius_for(10**8) < 3 and grid.first_radius_for(1000) == 50.0
 
 
+def test_only_the_nearest_pairs_of_a_dense_place_are_shuffled(spark):
+    from pyspark.sql import functions as F
+
+    from nearfield.operators import grid
+    pings = spark.range(3000).select("id", (F.col("id") % 7 / 100 + 50).alias("lat"), F.lit(1.0).alias("lng"))
+    sites = spark.range(200).select(F.format_string("%03d", "id").alias("ident"), F.format_string("%03d", "id").alias("site_id"),
+                                    (F.floor(F.col("id") / 2) / 1000 + 50).alias("site_lat"), F.lit(1.0).alias("site_lng"))
+    pairs = grid.pairs_within(pings.repartition(4, "lat"), sites, 50.0)
+    found = grid.ranked_ties(pairs, ["id"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.index("Final"), plan.index("Partial")
+    assert "Exchange hashpartitioning(id" in plan[after:before]
+    assert pairs.count() == 600_000
+    # Two sites share each position, so every ping has two nearest ones.
+    assert found.groupBy("tie_rank").count().orderBy("tie_rank").collect() == [(1, 3000), (2, 3000)]
+
+
 def test_duplicate_files_need_identical_lines_in_order(spark):
     import datetime as dt
     from nearfield.sources.user_files import duplicate_files
