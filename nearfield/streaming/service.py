@@ -346,12 +346,14 @@ def first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_csv_source(spark: SparkSession, files_dir: str, out_dir: str, checkpoint: str,
                      trigger: dict | None = None,
                      state_partitions: int | None = None) -> StreamingQuery:
-    """Stream a folder of user CSV files, one file per micro-batch, into a
-    Parquet folder of ``file_name, line_no, id, lat, lng`` text fields."""
-    lines = csv_file_stream(spark, files_dir)
-    return start_stream(spark, user_files.text_fields(lines).writeStream.format("parquet").option("path", out_dir)
-                  .option("checkpointLocation", checkpoint).outputMode("append")
-                  .trigger(**(trigger or {"availableNow": True})), state_partitions)
+    """Stream a folder of user CSV files, one file per micro-batch, written per
+    batch as ``file_name, line_no, id, lat, lng`` text fields."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch_table(user_files.text_fields(user_files.number_lines(batch)), out_dir, batch_id)
+
+    return start_stream(spark, csv_file_stream(spark, files_dir).writeStream.foreachBatch(per_batch)
+                        .option("checkpointLocation", checkpoint)
+                        .trigger(**(trigger or {"availableNow": True})), state_partitions)
 
 
 def start_csv_service(spark: SparkSession, files_dir: str, sites: DataFrame, out_dir: str,
@@ -364,7 +366,7 @@ def start_csv_service(spark: SparkSession, files_dir: str, sites: DataFrame, out
     prepared = prepare_sites(sites)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        pings = user_files.user_file_pings(batch).where("ok")
+        pings = user_files.user_file_pings(user_files.number_lines(batch)).where("ok")
         per_file = pings.withColumn("user_id", F.struct("file_name", "user_id"))
         matches = nearest.nearest_site_per_user(per_file, prepared, ties="all",
                                                 keys=["file_name", "line_no"])
