@@ -20,8 +20,8 @@ from nearfield.operators.nearest import BROADCAST_SITE_LIMIT, BroadcastSites, ch
 
 def nearest_and_next(pings: DataFrame, sites: DataFrame, keys: list[str], strategy: str = "auto",
                      broadcast_limit: int = BROADCAST_SITE_LIMIT) -> DataFrame:
-    """Add ``site_id`` and ``distance_km`` of each ping's nearest site (the smallest id on a tie) and
-    ``next_km``, the distance to the nearest site with any other id, or null.
+    """Add ``site_id`` and ``distance_km`` of each ping's nearest site (the smallest id on a tie),
+    and ``next_site_id`` and ``next_km`` of the nearest site with any other id, or null.
 
     Pings get no row when there is no site.  ``keys`` identify a ping.  Both strategies of
     the nearest search apply; the one for large site tables searches twice, the second
@@ -31,15 +31,16 @@ def nearest_and_next(pings: DataFrame, sites: DataFrame, keys: list[str], strate
         shared = BroadcastSites(sites, broadcast_limit).value
         schema = T.StructType(pings.schema.fields + [
             T.StructField("site_id", T.StringType()), T.StructField("distance_km", T.DoubleType()),
-            T.StructField("next_km", T.DoubleType())])
+            T.StructField("next_site_id", T.StringType()), T.StructField("next_km", T.DoubleType())])
         return pings.mapInArrow(partial(two_nearest, broadcast_sites=shared), schema).where("site_id is not null")
     radii = grid.radius_schedule(first_km=grid.first_radius_for(sites.count()))
     first = grid.nearest_in_rounds(pings, sites, keys, radii).where("tie_rank = 1").select(
         *pings.columns, F.col("site_id").alias("_site_id"), F.col("distance_km").alias("_km"))
     other = grid.nearest_in_rounds(first, sites, keys, radii, other_than="_site_id").where("tie_rank = 1").select(
-        *keys, F.col("distance_km").alias("next_km"))
+        *keys, F.col("site_id").alias("next_site_id"), F.col("distance_km").alias("next_km"))
     return first.join(other, keys, "left").select(
-        *pings.columns, F.col("_site_id").alias("site_id"), F.col("_km").alias("distance_km"), "next_km")
+        *pings.columns, F.col("_site_id").alias("site_id"), F.col("_km").alias("distance_km"),
+        "next_site_id", "next_km")
 
 
 def match_certainty(pings: DataFrame, sites: DataFrame, **opts) -> DataFrame:

@@ -260,18 +260,19 @@ def make_kernel(broadcast_sites, out_schema, ties: str = "all"):
 
 
 def two_nearest(batches, broadcast_sites):
-    """Add to each ping its nearest site's id and distance, and the distance of the nearest
+    """Add to each ping its nearest site's id and distance, and those of the nearest
     site with another id; null where there is none."""
     sites = broadcast_sites.value
     for rb in batches:
         lat, lng = (rb.column(c).to_numpy(zero_copy_only=False) for c in ("lat", "lng"))
-        site, km, next_km = np.full(len(lat), -1), np.full(len(lat), np.nan), np.full(len(lat), np.nan)
+        site, other = np.full(len(lat), -1), np.full(len(lat), -1)
+        km, next_km = np.full(len(lat), np.nan), np.full(len(lat), np.nan)
         if len(lat) and len(sites["xyz"]):
             r, c, d = nearest_pairs(lat, lng, sites, "first")
             site[r], km[r] = c, d
-            r, _, d = nearest_pairs(lat, lng, sites, "first", skip=sites["code"][site])
-            next_km[r] = d
-        ids = sites["site_id"].take(pa.array(site, mask=site < 0))
+            r, c, d = nearest_pairs(lat, lng, sites, "first", skip=sites["code"][site])
+            other[r], next_km[r] = c, d
+        ids, next_ids = (sites["site_id"].take(pa.array(at, mask=at < 0)) for at in (site, other))
         yield pa.RecordBatch.from_arrays(
-            [*rb.columns, ids, pa.array(km, from_pandas=True), pa.array(next_km, from_pandas=True)],
-            names=[*rb.schema.names, "site_id", "distance_km", "next_km"])
+            [*rb.columns, ids, pa.array(km, from_pandas=True), next_ids, pa.array(next_km, from_pandas=True)],
+            names=[*rb.schema.names, "site_id", "distance_km", "next_site_id", "next_km"])

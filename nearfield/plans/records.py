@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearfield.operators import audit, history
+from nearfield.operators import audit, erasure, history
 from nearfield.plans.tables import (
     RECORD_FIELDS_SQL,
     TRIM_SQL,
@@ -84,6 +84,21 @@ def ping_message_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/pings")
 
 
+def erase_users(spark: SparkSession, tables_dir: str, users: DataFrame | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """Erase ``users`` (those of the ``expectations`` table by default) and report what named them.
+
+    Writes the records that remain and the lines of the user files, with erased ones left empty,
+    as ``ping_records.parquet`` and ``ping_csv_lines.parquet`` under ``out_dir``, which must be a new folder.
+    """
+    out_dir = out_dir or work_path(spark, "erased")
+    captured, lines = records(spark, tables_dir), table(spark, tables_dir, "ping_csv_lines")
+    asked = erasure.asked_users(table(spark, tables_dir, "expectations") if users is None else users)
+    erasure.remaining_records(captured, asked).write.parquet(f"{out_dir}/ping_records.parquet")
+    erasure.blanked_lines(lines, asked).write.parquet(f"{out_dir}/ping_csv_lines.parquet")
+    return erasure.erasure_report(captured, lines, asked)
+
+
 # Reference SQL (DuckDB) for the jobs above.
 DECODE_PINGS_SQL = VALID_PINGS_SQL
 
@@ -160,3 +175,14 @@ SELECT *, CASE WHEN seconds > 0 THEN distance_km * 3600 / seconds END AS speed_k
         FROM ({VALID_PINGS_SQL})) WHERE p IS NOT NULL)
 WHERE distance_km >= 0.001 AND distance_km > 1000 * seconds / 3600
 """
+
+# Ids as hexadecimal text, so that payloads which are no UTF-8 can be compared too.
+ERASE_USERS_SQL = r"""
+WITH asked AS (SELECT DISTINCT user_id, hex(encode(user_id)) AS id FROM expectations WHERE user_id <> ''),
+r AS (SELECT DISTINCT topic, "partition", "offset", hex(key) AS k,
+             regexp_extract(hex(value), '^(([013-9A-F].|2[0-9ABD-F])*)', 1) AS v FROM ping_records),
+l AS (SELECT regexp_replace(string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), ''), ',')[1],
+                            '^"(.*)"$', '\1') AS user_id FROM ping_csv_lines)
+SELECT user_id, (SELECT count(*) FROM r WHERE k = id OR v = id) AS records,
+       (SELECT count(*) FROM l WHERE l.user_id = asked.user_id) AS lines FROM asked
+"""
