@@ -80,10 +80,12 @@ def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
     openers = pattern(phrases)
     cuts = pattern(p for p in phrases if not any(f" {p}" in s for s in sentences.values()))
     # A list number or mark may stand before the sentence.
-    starts = rf"(?i)^(?:\W|\d+[.)])*(?:{openers})\b"
-    pieces = F.split(text, rf"(?<=[.!?:])\s+|\s+(?=(?i:{cuts})\b)")
+    # Possessive: a group that may be tried again takes stack for every character, and long texts overflow it.
+    marks = r"(?:\W++|\d++[.)])"
+    starts = rf"(?i)^{marks}*+(?:{openers})\b"
+    pieces = F.split(text, rf"(?<=[.!?:])\s+|(?<!\s)\s++(?=(?i:{cuts})\b)")
     candidates = F.filter(pieces, lambda s: s.rlike(starts))
-    words = lambda s: F.trim(F.regexp_replace(F.lower(F.regexp_replace(s, r"^(?:\W|\d+[.)])+", "")), "[^a-z0-9]+", " "))
+    words = lambda s: F.trim(F.regexp_replace(F.lower(F.regexp_replace(s, f"^{marks}++", "")), "[^a-z0-9]+", " "))
     known = F.create_map(*[F.lit(x) for i, s in sentences.items() for x in (s, i)])
     return F.filter(F.transform(candidates, lambda s: F.try_element_at(known, words(s))), lambda i: i.isNotNull())
 

@@ -32,6 +32,9 @@ CASES = {
     "Released under the MIT License. Licensed under CC BY-NC 4.0.": ["MIT", "CC-BY-NC-4.0"],
     "Released under the MIT License of a sort.": [],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+    # Made up: long stretches without a Latin letter, digit or stop mark.
+    "\u672c" * 50_000 + " Released under the MIT License.": ["MIT"],
+    "1. " + "-" * 50_000 + " " * 50_000 + "\nReleased under the MIT License.": ["MIT"],
 }
 
 
