@@ -99,9 +99,9 @@ def sites_within_radius(spark: SparkSession, tables_dir: str, radius_km: float =
 def nearest_site_expanding_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact nearest airport per ping, found in rounds of radius 50 * 4^k km
     without copying the airport table to every worker."""
-    found = grid.nearest_in_rounds(pings(spark, tables_dir), sites(spark, tables_dir),
-                                   keys=["partition", "offset"])
-    return found.where(F.col("tie_rank") == 1).select(
+    ps = pings(spark, tables_dir).select("partition", "offset", "user_id", "lat", "lng")
+    found = grid.nearest_in_rounds(ps, sites(spark, tables_dir), keys=["partition", "offset"], ties="first")
+    return found.select(
         "partition", "offset", "user_id", "site_id", "distance_km", "round")
 
 

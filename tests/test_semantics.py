@@ -168,6 +168,25 @@ def test_grid_exact_from_any_first_radius(spark, sf001):
     assert grid.first_radius_for(10**8) < 3 and grid.first_radius_for(1000) == 50.0
 
 
+def test_crowded_sites_are_searched_from_a_smaller_radius(spark):
+    from pyspark.sql import functions as F
+
+    from nearfield.operators import grid
+    place = lambda n, step: spark.range(n).select(
+        F.format_string("%04d", "id").alias("ident"), F.format_string("%04d", "id").alias("site_id"),
+        (F.col("id") % 20 * step).alias("site_lat"), (F.floor(F.col("id") / 20) * step).alias("site_lng"))
+    crowd = place(400, 0.02)
+    assert grid.closer_radii(place(100, 2.0), 50.0) == [] == grid.closer_radii(crowd.limit(0), 50.0)
+    closer = grid.closer_radii(crowd, 50.0)
+    assert closer and closer == sorted(closer) and closer[-1] < 50.0
+    pings = spark.range(200).select("id", (F.col("id") % 17 * 0.025).alias("lat"), (F.col("id") * 0.01).alias("lng"))
+    assert grid.pairs_within(pings, crowd, closer[0]).count() < 200 * 2 * grid.CROWD
+    found = grid.nearest_in_rounds(pings, crowd, ["id"], ties="first")
+    want = nearest.nearest_sites(pings, crowd, ties="first", strategy="broadcast")
+    assert sorted(found.select("id", "site_id").collect()) == sorted(want.select("id", "site_id").collect())
+    assert found.where("round <> CASE WHEN distance_km <= 50 THEN 0 ELSE 1 END").isEmpty()
+
+
 def test_only_the_nearest_pairs_of_a_dense_place_are_shuffled(spark):
     from pyspark.sql import functions as F
 
