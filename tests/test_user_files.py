@@ -52,3 +52,14 @@ def test_a_streamed_file_is_split_too(spark, folder, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     got = spark.read.parquet(str(tmp_path / "out")).where("file_name = 'one.csv'")
     assert sorted((r.line_no, r.id) for r in got.collect()) == [(i + 1, f"user-{i}") for i in range(1, 2000)]
+
+
+def test_a_micro_batch_may_take_several_files(spark, folder, tmp_path):
+    """Whatever number of files a micro-batch takes, lines have the same numbers."""
+    rows = {}
+    for files in (1, 3):
+        out, ckpt = str(tmp_path / f"out{files}"), str(tmp_path / f"ckpt{files}")
+        service.start_csv_source(spark, folder, out, ckpt, files_per_trigger=files).awaitTermination()
+        rows[files] = sorted(spark.read.parquet(out).drop("batch_id").collect(), key=str)
+    assert rows[1] == rows[3]
+    assert [r.line_no for r in rows[1] if r.file_name == "gaps.csv"] == [4]
