@@ -2,7 +2,7 @@
 
 import pytest
 
-from nearfield.sources.user_files import read_file_lines
+from nearfield.sources.user_files import place_lines, read_file_lines, unnumbered_lines
 from nearfield.streaming import service
 
 FILES = {
@@ -63,3 +63,19 @@ def test_a_micro_batch_may_take_several_files(spark, folder, tmp_path):
         rows[files] = sorted(spark.read.parquet(out).drop("batch_id").collect(), key=str)
     assert rows[1] == rows[3]
     assert [r.line_no for r in rows[1] if r.file_name == "gaps.csv"] == [4]
+
+
+@pytest.mark.parametrize("split_bytes", [128 << 20, 1000])
+def test_lines_are_placed_in_one_pass(spark, folder, split_bytes):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        placed = place_lines(unnumbered_lines(spark.read, folder))
+        assert "Exchange" not in placed._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, placed.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    names = {name.replace(" ", "%20"): text.removeprefix("\ufeff") for name, text in FILES.items()}
+    assert [(name, line) for name, _, line in got] == [(name, line) for name in sorted(names) for _, line in numbered(names[name])]
+    assert len({row[:2] for row in got}) == len(got)
+    assert sorted(name for name, place, _ in got if place == 1) == sorted(name for name in names if names[name])
