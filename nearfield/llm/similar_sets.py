@@ -5,17 +5,20 @@ their union; a group is everything that links connect.  The search is exact:
 
 1. Texts with the same set count once, under a hash of the set.
 2. The range of n-gram numbers is cut into more parts than two linked sets can
-   differ in, so linked sets agree in a whole part.  Sets that agree in some
-   part form a cluster, and no link leaves a cluster.  n-grams of lines that many
+   differ in, so linked sets agree in a whole part.  n-grams of lines that many
    unlike texts share are left out of the parts: linked sets differ no more
    without them, and unlike texts agree in fewer parts.
-3. Within a cluster a prefix tree over the ordered sets finds the links.  A
+3. Sets that agree in a part are compared by short sketches, which tell for
+   certain that two sets differ too much.  Those that may be linked form a cluster, and
+   no link leaves a cluster.  Unlike texts with a part in common so don't chain
+   clusters together, which would grow faster than the corpus.
+4. Within a cluster a prefix tree over the ordered sets finds the links.  A
    large cluster is cut into blocks, and each pair of blocks is a task's work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +34,8 @@ from nearfield.llm.words import chain, hash_words, mix, slices, window_hashes, w
 
 #: n-grams in one block of a cluster.
 BLOCK_GRAMS = 1 << 20
+#: Sets in one block of those that agree in a part.
+BLOCK_SETS = 1 << 14
 #: Texts in which common lines are looked for.  This only saves work; results don't depend on it.
 SAMPLE = 4_000
 _BITS = np.uint64(48)  # of an n-gram's number; the rest of 64 bits holds the text's row
@@ -163,12 +168,10 @@ def _smaller(batches: Iterator[pa.RecordBatch], rows: int = 2_500) -> Iterator[p
 
 
 def _part_rows(size: int, num: int, den: int, common):
-    """For a batch, one row (``part``, ``set``) a distinct part, and direct links between
-    the sets of the batch that share one.  So a part that very many texts have is a
-    row a batch where its rows meet."""
+    """One row (``part``, ``node``) for each part of a batch's distinct sets."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _smaller(batches):
-            parts, keys, seen = [], [], np.zeros(0, np.uint64)
+            seen = np.zeros(0, np.uint64)
             for start, stop in slices(batch.column(0)):
                 grams, bounds, sets = gram_sets(batch.column(0).slice(start, stop - start), size)
                 _, once = np.unique(sets, return_index=True)
@@ -176,24 +179,45 @@ def _part_rows(size: int, num: int, den: int, common):
                 new[once[~np.isin(sets[once], seen)]] = True
                 seen = np.concatenate([seen, sets[new]])
                 part, row = signatures(*without(common.value, grams, bounds), np.diff(bounds), num, den)
-                parts.append(part[new[row]])
-                keys.append(sets[row[new[row]]])
-            if not parts:
-                continue
-            part, key = np.concatenate(parts).view(np.int64), np.concatenate(keys).view(np.int64)
-            part, first, inverse = np.unique(part, return_index=True, return_inverse=True)
-            leader = key[first]
-            near = np.unique(np.stack([leader[inverse], key], axis=1)[leader[inverse] != key], axis=0)
-            for linked, a, b in ((False, part, leader), (True, near[:, 0], near[:, 1])):
-                for at in range(0, len(a), 200_000):
-                    n = len(a[at : at + 200_000])
-                    yield pa.record_batch({"linked": np.full(n, linked), "a": a[at : at + n], "b": b[at : at + n]})
+                part, key = part[new[row]].view(np.int64), sets[row[new[row]]].view(np.int64)
+                for at in range(0, len(part), 200_000):
+                    yield pa.record_batch({"part": part[at : at + 200_000], "node": key[at : at + 200_000]})
 
     return emit
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """Whether an odd number of members falls into each of about as many bins as there are members.
+
+    Sets differ in at least as many members as their sketches do in bits.
+    """
+    bins = 1 << max(6, (len(grams) - 1).bit_length())
+    odd = np.bincount((mix(grams) & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def may_link(sizes: list[int], sketches: list[bytes], num: int, den: int) -> list[tuple[int, int]]:
+    """Links that connect at least the sets whose overlap may be num/den of their union."""
+    width = min(map(len, sketches))
+    # A sketch of fewer bins is the wider one's pieces laid over each other.
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8)) for x in sketches])
+    n, rest, out = np.array(sizes), np.arange(len(sizes)), []
+    while len(rest) > 1:
+        first, rest = int(rest[0]), rest[1:]
+        reached = [first]
+        while reached and len(rest):
+            at = reached.pop()
+            differ = np.bitwise_count(bits[rest] ^ bits[at]).sum(axis=1, dtype=np.int64)
+            differ = np.maximum(differ, np.abs(n[rest] - n[at]))
+            near = (den + num) * differ <= (den - num) * (n[rest] + n[at])
+            reached += rest[near].tolist()
+            out += [(first, other) for other in rest[near].tolist()]
+            rest = rest[~near]
+    return out
+
+
 def _set_rows(size: int, marks):
-    """Each document's set size and hash; and the set itself if it is in a cluster."""
+    """Each document's set size and hash; and the set itself, with its sketch, if it shares a part."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = marks.value
         for batch in batches:
@@ -205,37 +229,49 @@ def _set_rows(size: int, marks):
                 with_set = np.zeros(len(n), dtype=bool)
                 with_set[once] = True
                 with_set &= wanted.holds(keys) & (n > 0)
+                members = [grams[a:b] if w else None for w, a, b in
+                           zip(with_set, bounds.tolist(), bounds[1:].tolist())]
                 yield pa.record_batch({
                     "doc_id": batch.column(1).slice(start, stop - start), "n": n.astype(np.int64), "key": keys,
-                    "grams": pa.array([grams[a:b].tobytes() if w else None for w, a, b in
-                                       zip(with_set, bounds.tolist(), bounds[1:].tolist())], pa.binary())})
+                    "sketch": pa.array([None if m is None else sketch(m) for m in members], pa.binary()),
+                    "grams": pa.array([None if m is None else m.tobytes() for m in members], pa.binary())})
 
     return emit
 
 
-def _cluster_links(num: int, den: int):
-    """Links within each run of rows with the same ``cluster``, ``i`` and ``j``."""
+def _links_within(find: Callable[[list[int], list[bytes]], list[tuple[int, int]]]):
+    """Links that ``find`` sees, by sizes and contents, within each run of rows with the same first three columns."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, keys, sets = None, [], []
+        now, keys, sizes, contents = None, [], [], []
 
         def found() -> list[tuple[int, int]]:
-            return [(keys[a], keys[b]) for a, b in links(sets, num, den)]
+            return [(keys[a], keys[b]) for a, b in find(sizes, contents)] if len(keys) > 1 else []
 
         for batch in batches:
             out = []
             names = zip(*(batch.column(i).to_pylist() for i in range(3)))
-            for name, key, grams in zip(names, batch.column(3).to_pylist(), batch.column(4)):
+            for name, key, n, content in zip(names, *(batch.column(i).to_pylist() for i in range(3, 6))):
                 if name != now:
                     out += found()
-                    now, keys, sets = name, [], []
+                    now, keys, sizes, contents = name, [], [], []
                 keys.append(key)
-                sets.append(np.frombuffer(grams.as_buffer(), dtype=np.uint64).copy())
+                sizes.append(n)
+                contents.append(content)
             yield _pairs(out)
         yield _pairs(found())
 
     return emit
 
 
+def _in_blocks(members: DataFrame, group: str, content: str, find) -> DataFrame:
+    """Links within each ``group`` of ``members``, which has ``blocks`` blocks; each pair of blocks is searched at once."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    paired = (members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select(group, F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"), "node", "n", content))
+    return (paired.repartition(group, "i", "j").sortWithinPartitions(group, "i", "j")
+            .mapInArrow(_links_within(find), "a long, b long"))
+
+
 def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch({k: pa.array([r[i] for r in rows], pa.int64()) for i, k in enumerate("ab")})
 
@@ -254,25 +290,27 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 4, den: int = 5
     small_batches(docs.sparkSession)
     rows = docs.select("text", "doc_id")
     common = docs.sparkSession.sparkContext.broadcast(common_grams(rows, size))
-    parts = rows.select("text").mapInArrow(_part_rows(size, num, den, common), "linked boolean, a long, b long")
-    same = Window.partitionBy("linked", "a")
-    near = parts.withColumn("low", F.when(F.col("linked"), F.col("a")).otherwise(F.min("b").over(same)))
-    clusters = written(components(near.where("low != b").select("low", "b")), "clusters")
-    marks = docs.sparkSession.sparkContext.broadcast(mark_set(clusters, "node"))
+    parts = rows.select("text").mapInArrow(_part_rows(size, num, den, common), "part long, node long")
+    same = Window.partitionBy("part")
+    # Named by their sets, so that texts which agree in many parts are compared once.
+    sharing = written(parts.select(
+        "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"),
+        F.bit_xor("node").over(same).alias("sharing"), F.ceil(F.count("*").over(same) / BLOCK_SETS).alias("blocks"))
+        .where("low != high").select("sharing", "blocks", "node").distinct(), "sharing")
+    marks = docs.sparkSession.sparkContext.broadcast(mark_set(sharing, "node"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    sets = written(rows.mapInArrow(_set_rows(size, marks), f"doc_id {id_type}, n long, key long, grams binary"), "sets")
-
-    members = sets.where("grams is not null").select(F.col("key").alias("node"), "n", "grams").dropDuplicates(["node"])
-    members = members.join(clusters, "node")
-    blocks = (sets.where("grams is not null").select(F.col("key").alias("node"), "n").distinct().join(clusters, "node")
+    sets = written(rows.mapInArrow(
+        _set_rows(size, marks), f"doc_id {id_type}, n long, key long, sketch binary, grams binary"), "sets")
+
+    members = sets.where("grams is not null").withColumnRenamed("key", "node")
+    sketches = members.select("node", "n", "sketch").dropDuplicates(["node"])
+    clusters = components(_in_blocks(sharing.join(sketches, "node"), "sharing", "sketch",
+                                     lambda sizes, found: may_link(sizes, found, num, den)))
+    blocks = (members.select("node", "n").distinct().join(clusters, "node")
               .groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    paired = (members.join(blocks, "component")
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select(F.col("component").alias("cluster"), F.least(own, "other").alias("i"),
-                      F.greatest(own, "other").alias("j"), "node", "grams"))
-    linked = (paired.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
-              .mapInArrow(_cluster_links(num, den), "a long, b long"))
+    members = members.join(clusters, "node").select("component", "node", "n", "grams").dropDuplicates(["node"])
+    linked = _in_blocks(members.join(blocks, "component"), "component", "grams",
+                        lambda _, found: links([np.frombuffer(x, np.uint64) for x in found], num, den))
     groups = components(linked)
 
     texts = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("least"))

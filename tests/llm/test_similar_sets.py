@@ -47,6 +47,7 @@ def test_corpus(spark, sf001):
 @pytest.mark.parametrize("size,num,den,block", [(4, 17, 20, 1 << 20), (5, 4, 5, 300), (1, 1, 2, 1 << 20)])
 def test_chains_of_edited_texts(spark, monkeypatch, size, num, den, block):
     monkeypatch.setattr(similar_sets, "BLOCK_GRAMS", block)
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 3 if block == 300 else 1 << 14)
     pick = random.Random(11)
     word = lambda: pick.choice("abcdefghijklmnopqrstuvwxyz") + pick.choice("xyz")
     texts = list(ODD_TEXTS)
@@ -63,6 +64,33 @@ def test_chains_of_edited_texts(spark, monkeypatch, size, num, den, block):
     assert as_dict(similar_sets.similar_documents(docs, size, num, den)) == expected(dict(enumerate(texts)), size, num, den)
 
 
+def test_unlike_texts_with_shared_passages_form_no_cluster(spark, monkeypatch):
+    """Each text shares a passage with the next one, so a chain of shared parts runs through all of them."""
+    found = []
+    monkeypatch.setattr(similar_sets, "components", lambda links: found.append(components(links)) or found[-1])
+    passage = lambda i: " ".join(f"p{i}w{k}" for k in range(100))
+    texts = [f"{passage(i)} {passage(i + 1)}" for i in range(40)] + [passage(90), passage(90) + " end"]
+    rows = as_dict(similar_sets.similar_documents(documents(spark, texts), 4, 17, 20))
+    assert [rows[i][1] for i in range(42)] == [*range(41), 40]
+    assert found[0].count() == 2
+
+
+def test_sketches_never_part_sets_that_may_be_linked():
+    draw = np.random.default_rng(5)
+    for n in (1, 3, 20, 63, 64, 65, 130, 700):
+        base = draw.integers(0, 1 << 48, n, dtype=np.uint64)
+        sets = [np.unique(np.concatenate([base[draw.random(n) > 0.1], draw.integers(0, 1 << 48, n // 12, dtype=np.uint64)]))
+                for _ in range(30)]
+        sets = [s for s in sets if len(s)]
+        group = np.arange(len(sets))
+        for a, b in similar_sets.may_link([len(s) for s in sets], [similar_sets.sketch(s) for s in sets], 17, 20):
+            group[group == group[b]] = group[a]
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 20 * len(np.intersect1d(a, b)) >= 17 * len(np.union1d(a, b)):
+                    assert group[i] == group[j]
+
+
 def test_rows_without_id_and_empty_table(spark):
     docs = documents(spark, [(None, "a b"), (None, None), (4, "a B"), (4, "a b"), (5, "c")])
     rows = similar_sets.similar_documents(docs).collect()
