@@ -36,8 +36,10 @@ from nearfield.llm.words import chain, hash_words, mix, slices, window_hashes, w
 BLOCK_GRAMS = 1 << 20
 #: Sets in one block of those that agree in a part.
 BLOCK_SETS = 1 << 14
-#: Texts in which common lines are looked for.  This only saves work; results don't depend on it.
-SAMPLE = 4_000
+#: Texts, and n-grams in them, among which common n-grams are counted at a time.
+COUNTED_TEXTS, COUNTED_GRAMS = 4_000, 1 << 21
+#: An n-gram is common if one text in so many has it.
+COMMON_SHARE = 2_000
 _BITS = np.uint64(48)  # of an n-gram's number; the rest of 64 bits holds the text's row
 _MASK = (np.uint64(1) << _BITS) - np.uint64(1)
 
@@ -92,29 +94,52 @@ def levels(most: int, num: int, den: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return starts, np.where(differ > 0, differ + 1 + spare, 0), spare, enough
 
 
-def common_grams(docs: DataFrame, size: int) -> np.ndarray:
-    """n-grams that three texts of a small sample share, two of them otherwise unlike."""
-    @F.arrow_udf("binary")
-    def members(texts: pa.Array) -> pa.Array:
-        out = []
-        for start, stop in slices(texts):
-            grams, bounds, _ = gram_sets(texts.slice(start, stop - start), size)
-            out += [grams[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-        return pa.array(out, pa.binary())
-
-    share = min(1.0, SAMPLE / max(1, docs.count()))
-    rows = docs.select("text").sample(share, seed=1).select(members("text").alias("grams")).distinct().toArrow()
-    sets = [np.frombuffer(x, dtype=np.uint64) for x in rows["grams"].to_pylist()]
+def _shared_grams(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """n-grams that three of the sets share, two of them otherwise unlike, and how many sets have each."""
     grams = np.concatenate([np.zeros(0, np.uint64), *sets])
     order = np.argsort(grams, kind="stable")
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order]
-    _, first, inverse, counts = np.unique(grams[order], return_index=True, return_inverse=True, return_counts=True)
+    found, first, inverse, counts = np.unique(grams[order], return_index=True, return_inverse=True, return_counts=True)
     shared = np.flatnonzero((counts[inverse] > 2) & (owner != owner[first[inverse]]))
     pairs, which = np.unique(np.stack([owner[first[inverse[shared]]], owner[shared]], axis=1), axis=0,
                              return_inverse=True)
     unlike = np.array([2 * len(np.intersect1d(sets[a], sets[b], assume_unique=True)) < min(len(sets[a]), len(sets[b]))
                        for a, b in pairs], dtype=bool)
-    return np.unique(grams[order[shared[unlike[which.reshape(-1)]]]]) if len(pairs) else np.zeros(0, np.uint64)
+    common = np.unique(inverse[shared[unlike[which.reshape(-1)]]]) if len(pairs) else np.zeros(0, np.int64)
+    return found[common], counts[common]
+
+
+def _shared_rows(size: int):
+    """:func:`_shared_grams` of every few thousand texts."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets: dict[int, np.ndarray] = {}
+        held = 0
+
+        def counted() -> pa.RecordBatch:
+            grams, counts = _shared_grams(list(sets.values()))
+            return pa.record_batch({"gram": grams.view(np.int64), "n": counts.astype(np.int64)})
+
+        for batch in batches:
+            for start, stop in slices(batch.column(0)):
+                grams, bounds, keys = gram_sets(batch.column(0).slice(start, stop - start), size)
+                sets |= {key: grams[a:b] for key, a, b in zip(keys.tolist(), bounds.tolist(), bounds[1:].tolist())}
+                held += len(grams)
+                if len(sets) >= COUNTED_TEXTS or held >= COUNTED_GRAMS:
+                    yield counted()
+                    sets, held = {}, 0
+        yield counted()
+
+    return emit
+
+
+def common_grams(docs: DataFrame, size: int) -> np.ndarray:
+    """n-grams of lines that many unlike texts share, counted over all texts.
+
+    There are at most :data:`COMMON_SHARE` times as many as a text has on average, however many texts there are.
+    """
+    counts = docs.select("text").mapInArrow(_shared_rows(size), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") * COMMON_SHARE >= docs.count()).select("gram").toArrow()
+    return np.sort(found["gram"].to_numpy().view(np.uint64))
 
 
 def without(common: np.ndarray, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

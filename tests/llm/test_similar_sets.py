@@ -75,6 +75,13 @@ def test_unlike_texts_with_shared_passages_form_no_cluster(spark, monkeypatch):
     assert found[0].count() == 2
 
 
+def test_common_ngrams_are_counted_over_all_texts(spark):
+    """Each of 200 lines is in four of 8,000 otherwise unlike texts."""
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    texts = [words(f"t{i}", 12) + (" " + words(f"line{i // 4}", 5) if i < 800 else "") for i in range(8_000)]
+    assert len(similar_sets.common_grams(documents(spark, texts).coalesce(1), 5)) == 200
+
+
 def test_sketches_never_part_sets_that_may_be_linked():
     draw = np.random.default_rng(5)
     for n in (1, 3, 20, 63, 64, 65, 130, 700):
